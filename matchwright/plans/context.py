@@ -112,7 +112,15 @@ class MatchContext:
                            lambda: vectors.current_vectors(self.inputs.vectors(), model_id)[0])
 
     def side(self, model_id: int, side: str) -> DataFrame:
-        return vectors.side_vectors(self.current(model_id), side)
+        """One side's current vectors, read afresh so that both sides can meet in one plan."""
+        self.current(model_id)
+        return vectors.side_vectors(self.workspace.read(f"current_vectors_m{model_id}"), side)
+
+    def current_side(self, model_id: int, side: str) -> DataFrame:
+        """One side's current vectors with all their columns."""
+        self.current(model_id)
+        stored = self.workspace.read(f"current_vectors_m{model_id}")
+        return stored.where(F.col("side") == F.lit(side))
 
     # scoring ----------------------------------------------------------------
     def candidates(self, model_id: int = 7, k: int = 1) -> DataFrame:

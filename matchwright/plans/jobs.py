@@ -489,7 +489,7 @@ def stale_left_vectors(spark: SparkSession, root: str, model_id: int = DEFAULT_M
     """Merged left products changed after their current vector was computed."""
     ctx = _ctx(spark, root)
     merged = updates.apply_left_updates(ctx.clean_left(), ctx.inputs.left_updates())
-    return updates.stale_vectors(merged, ctx.inputs.left_updates(), ctx.side(model_id, "L"))
+    return updates.stale_vectors(merged, ctx.inputs.left_updates(), ctx.current_side(model_id, "L"))
 
 
 # ------------------------------------------------------------ text matching ---
