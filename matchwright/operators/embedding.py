@@ -40,24 +40,32 @@ class HashingEncoder:
         self.dim = dim
 
     def embed(self, df: DataFrame, text_col: str = "clean_text", key_cols: list[str] | None = None) -> DataFrame:
-        """Add ``embedding`` to ``df``; ``key_cols`` must identify its rows."""
+        """Add ``embedding`` to ``df``; ``key_cols`` must identify its rows.
+
+        Tokens are exploded and summed per (product, position), which the
+        partial aggregate collapses map-side to at most ``dim`` rows per
+        product; a second grouping gathers those sums into one sparse map per
+        product, expanded to the dense vector with a single ``transform``.
+        """
         keys = key_cols or [c for c in df.columns if c != text_col]
         dim = self.dim
-        tokens = df.select(*keys, text_col, F.explode_outer(text_tokens(text_col)).alias("_tok"))
+        tokens = df.select(*keys, F.explode_outer(text_tokens(text_col)).alias("_tok"))
         h = token_hash("_tok")
         signed = tokens.select(
             *keys,
-            text_col,
-            F.pmod(h, F.lit(dim)).cast("int").alias("_pos"),
+            F.coalesce(F.pmod(h, F.lit(dim)).cast("int"), F.lit(-1)).alias("_pos"),
             F.when(F.pmod(F.floor(h / F.lit(dim)), F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1)).alias("_sign"),
         )
-        sums = [
-            F.sum(F.when(F.col("_pos") == F.lit(i), F.col("_sign")).otherwise(F.lit(0))).alias(f"_v{i}")
-            for i in range(dim)
-        ]
-        agg = signed.groupBy(*keys).agg(F.any_value(text_col).alias(text_col), *sums)
-        vector = F.array(*[F.col(f"_v{i}").cast("float") for i in range(dim)]).alias("embedding")
-        return agg.select(*keys, text_col, vector)
+        per_position = signed.groupBy(*keys, "_pos").agg(F.sum("_sign").alias("_v"))
+        sparse = per_position.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("_pos", "_v"))).alias("_m")
+        )
+        dense = F.transform(
+            F.sequence(F.lit(0), F.lit(dim - 1)),
+            lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0)).cast("float"),
+        )
+        vectors = sparse.select(*keys, dense.alias("embedding"))
+        return df.select(*keys, text_col).join(vectors, keys, "inner")
 
 
 class UserEncoder:

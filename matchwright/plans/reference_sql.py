@@ -191,6 +191,56 @@ SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS change_date, count(*) AS c
 FROM ch GROUP BY 1
 """
 
+# Default hashing encoder over the batch text of both clean catalogs.
+_HASHED = """
+texts AS (
+  SELECT 'L' AS side, id AS product_id,
+         trim(lower(coalesce(name, '') || ' ' || coalesce(description, '')), ' ') AS clean_text FROM left_clean
+  UNION ALL
+  SELECT 'R', id, trim(lower(coalesce(name, '') || ' ' || coalesce(description, '') || ' ' || coalesce(manufacturer, '')), ' ')
+  FROM right_clean),
+toks AS (SELECT side, product_id, unnest(regexp_extract_all(lower(clean_text), '[a-z0-9]+')) AS t FROM texts),
+hashed AS (SELECT side, product_id, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM toks),
+per_pos AS (
+  SELECT side, product_id, h % 128 AS pos, sum(CASE WHEN (h // 128) % 2 = 0 THEN 1 ELSE -1 END) AS v
+  FROM hashed GROUP BY ALL),
+grid AS (SELECT side, product_id, r.i FROM texts, range(128) r(i)),
+dense AS (
+  SELECT g.side, g.product_id, list(coalesce(p.v, 0)::FLOAT ORDER BY g.i) AS embedding
+  FROM grid g LEFT JOIN per_pos p ON g.side = p.side AND g.product_id = p.product_id AND g.i = p.pos
+  GROUP BY ALL),
+emb AS (SELECT t.side, t.product_id, t.clean_text, d.embedding FROM texts t JOIN dense d USING (side, product_id))
+"""
+
+_TEXT_PAIRS = """
+tl AS (SELECT product_id, embedding::DOUBLE[] AS e FROM emb
+       WHERE side = 'L' AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))),
+tr AS (SELECT product_id, embedding::DOUBLE[] AS e FROM emb
+       WHERE side = 'R' AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))),
+tpairs AS (
+  SELECT l.product_id AS left_id, r.product_id AS right_id,
+         list_inner_product(l.e, r.e) / (sqrt(list_inner_product(l.e, l.e)) * sqrt(list_inner_product(r.e, r.e)))
+           AS similarity
+  FROM tl l, tr r),
+tthr AS (SELECT max(similarity_threshold) AS t FROM match_settings),
+tbest AS (
+  SELECT left_id, right_id, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM tpairs)
+  WHERE rn = 1 AND similarity >= (SELECT t FROM tthr))
+"""
+
+HASHED_EMBEDDINGS_SQL = f"WITH {_CLEAN}, {_HASHED} SELECT * FROM emb"
+
+TEXT_BEST_MATCHES_SQL = f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS} SELECT * FROM tbest"
+
+TIED_BEST_MATCHES_SQL = f"""
+WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS},
+mx AS (SELECT left_id, max(similarity) AS best_similarity FROM tpairs GROUP BY left_id)
+SELECT p.left_id, m.best_similarity, count(*) AS tied_right, min(p.right_id) AS chosen_right_id
+FROM tpairs p JOIN mx m ON p.left_id = m.left_id AND p.similarity = m.best_similarity
+GROUP BY p.left_id, m.best_similarity HAVING count(*) >= 2
+"""
+
 ORACLE_SQL = {
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
@@ -210,4 +260,7 @@ ORACLE_SQL = {
     "price_comparison": PRICE_COMPARISON_SQL,
     "apply_left_updates": APPLY_LEFT_UPDATES_SQL,
     "change_feed_latency": CHANGE_FEED_LATENCY_SQL,
+    "hashed_embeddings": HASHED_EMBEDDINGS_SQL,
+    "text_best_matches": TEXT_BEST_MATCHES_SQL,
+    "tied_best_matches": TIED_BEST_MATCHES_SQL,
 }
