@@ -61,6 +61,25 @@ def _sequential_rowdots(a: np.ndarray) -> np.ndarray:
     return total
 
 
+_ROW_CHUNK = 32
+
+
+def _sequential_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All dot products, each summed in position order, in cache-sized row chunks."""
+    n, d = left.shape
+    right_t = np.ascontiguousarray(right.T)
+    out = np.empty((n, right.shape[0]))
+    scratch = np.empty((min(_ROW_CHUNK, n), right.shape[0]))
+    for start in range(0, n, _ROW_CHUNK):
+        stop = min(start + _ROW_CHUNK, n)
+        acc, tmp = out[start:stop], scratch[: stop - start]
+        np.multiply(left[start:stop, 0:1], right_t[0:1], out=acc)
+        for j in range(1, d):
+            np.multiply(left[start:stop, j:j + 1], right_t[j:j + 1], out=tmp)
+            acc += tmp
+    return out
+
+
 def cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Cosine of every row of ``left`` with every row of ``right``; NaN for zero vectors."""
     if left.shape[1] != right.shape[1]:
@@ -72,15 +91,15 @@ def cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         left_sq = np.einsum("ij,ij->i", left, left)
         right_sq = np.einsum("ij,ij->i", right, right)
     else:
-        dots = np.multiply.outer(left[:, 0], right[:, 0])
-        for j in range(1, left.shape[1]):
-            dots += np.multiply.outer(left[:, j], right[:, j])
+        dots = _sequential_dots(left, right)
         left_sq = _sequential_rowdots(left)
         right_sq = _sequential_rowdots(right)
-    denom = np.multiply.outer(np.sqrt(left_sq), np.sqrt(right_sq))
+    left_norm, right_norm = np.sqrt(left_sq), np.sqrt(right_sq)
+    denom = np.multiply.outer(left_norm, right_norm)
     with np.errstate(divide="ignore", invalid="ignore"):
-        sims = dots / denom
-    sims[~(denom > 0)] = np.nan
+        sims = np.divide(dots, denom, out=dots)
+    sims[~(left_norm > 0), :] = np.nan
+    sims[:, ~(right_norm > 0)] = np.nan
     return sims
 
 
@@ -247,3 +266,43 @@ def best_with_ties(left: DataFrame, right: DataFrame,
     operators.matching.tied_best`, which groups by left id.
     """
     return score_grid(left, right, "ties", rows_per_block=rows_per_block)
+
+
+def score_grid_grouped(left: DataFrame, right: DataFrame, group_cols: list[str], mode: str = "top", k: int = 1,
+                       threshold: float | None = None,
+                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """:func:`score_grid` run separately inside each group (for example an LSH bucket).
+
+    Only rows of the same group are scored against each other. Each group
+    gets its own block grid sized from its own row counts, so a group holding
+    a third of all rows is still split into bounded cells instead of landing
+    in one task.
+    """
+    spark = left.sparkSession
+    b = F.lit(rows_per_block)
+    left_counts = left.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nl"))
+    right_counts = right.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))
+    sizes = left_counts.join(right_counts, group_cols).select(
+        *group_cols,
+        F.ceil(F.col("_nl") / b).cast("int").alias("_lbn"),
+        F.ceil(F.col("_nr") / b).cast("int").alias("_rbn"),
+    )
+    parts = _grid_partitions(spark, 1 << 30)
+
+    def replicate(df: DataFrame, own: str, other: str, own_name: str, other_name: str) -> DataFrame:
+        # One row per group: bounded by the grouping (e.g. tables x 2**bits buckets), not the data.
+        return df.join(F.broadcast(sizes), group_cols).select(
+            *group_cols,
+            F.pmod(F.xxhash64("product_id"), F.col(own)).cast("int").alias(own_name),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other_name),
+            "product_id",
+            "embedding",
+        ).repartition(parts, *group_cols, "lb", "rb")
+
+    left_rep = replicate(left, "_lbn", "_rbn", "lb", "rb")
+    right_rep = replicate(right, "_rbn", "_lbn", "rb", "lb")
+    cell = _cell_function(mode, k, threshold, False)
+    keys = [*group_cols, "lb", "rb"]
+    return left_rep.groupBy(*keys).cogroup(right_rep.groupBy(*keys)).applyInArrow(
+        lambda lt, rt: cell(lt.drop_columns(keys), rt.drop_columns(keys)), PAIR_SCHEMA
+    )

@@ -566,4 +566,56 @@ def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
     return match_changes(_ctx(spark, root))
 
 
+# -------------------------------------------------------------- clusters ---
+
+def match_clusters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Groups of products linked by best matches in either direction."""
+    from matchwright.operators import clusters
+
+    ctx = _ctx(spark, root)
+    t = ctx.threshold()
+    left_to_right = ctx.best(model_id, t).select("left_id", "right_id")
+    right_to_left = ctx.best_left_of_right(model_id).where(F.col("similarity") >= F.lit(t)).select("left_id", "right_id")
+    edges = clusters.pair_edges(left_to_right.unionByName(right_to_left))
+    labels = clusters.connected_components(edges, ctx.workspace, "match_clusters")
+    return clusters.cluster_rows(labels).select("side", "product_id", "cluster_id", "cluster_size")
+
+
+def truth_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of products tied together by the labelled pairs."""
+    from matchwright.operators import clusters
+
+    ctx = _ctx(spark, root)
+    labels = clusters.connected_components(clusters.pair_edges(ctx.truth()), ctx.workspace, "truth_clusters")
+    return clusters.cluster_rows(labels).select("side", "product_id", "cluster_id", "left_size", "right_size")
+
+
+# ----------------------------------------------------------- approximate ---
+
+def approximate_best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Best matches from random-hyperplane candidates with exact scores."""
+    from matchwright.operators import approximate
+
+    ctx = _ctx(spark, root)
+    return approximate.approximate_best(ctx.side(model_id, "L"), ctx.side(model_id, "R"), ctx.threshold(),
+                                        rows_per_block=ctx.rows_per_block)
+
+
+def approximate_top_k_candidates(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None) -> DataFrame:
+    """Up to k likely candidates per left product from random-hyperplane buckets."""
+    from matchwright.operators import approximate
+
+    ctx = _ctx(spark, root)
+    k = ctx.top_k() if k is None else matching.clamp_k(k)
+    return approximate.approximate_top_k(ctx.side(model_id, "L"), ctx.side(model_id, "R"), k,
+                                         rows_per_block=ctx.rows_per_block)
+
+
+def approximate_max_k(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct count of matched right products, the bound on k."""
+    from matchwright.operators import approximate
+
+    return approximate.approximate_distinct_count(_ctx(spark, root).best(DEFAULT_MODEL), "right_id")
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
