@@ -566,6 +566,28 @@ def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
     return match_changes(_ctx(spark, root))
 
 
+# -------------------------------------------------------------- streaming ---
+
+def left_updates_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+    """The change-feed merge run as a stream; returns the final stored catalog."""
+    from matchwright.streaming.catalog_stream import CatalogMerge, merge_feed_stream, read_feed
+
+    ctx = _ctx(spark, root)
+    feed = read_feed(spark, root, "left_updates.parquet", files_per_batch)
+    return merge_feed_stream(feed, CatalogMerge(ctx.workspace, ctx.clean_left()))
+
+
+def incremental_match_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Text matches kept current from the change feed; returns the final stored matches."""
+    from matchwright.streaming.catalog_stream import CatalogMerge, MatchMaintainer, match_feed_stream, read_feed
+
+    ctx = _ctx(spark, root)
+    feed = read_feed(spark, root, "left_updates.parquet", files_per_batch)
+    merge = CatalogMerge(ctx.workspace, ctx.clean_left(), name="match_stream")
+    maintainer = MatchMaintainer(merge, ctx.text_side("R"), ctx.threshold(), rows_per_block=ctx.rows_per_block)
+    return match_feed_stream(feed, maintainer)
+
+
 # -------------------------------------------------------------- clusters ---
 
 def match_clusters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
