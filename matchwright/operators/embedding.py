@@ -93,6 +93,30 @@ class UserEncoder:
         return df.withColumn("embedding", encode(F.col(text_col)))
 
 
+def char_ngram_model(dim: int = 64, n: int = 3) -> Callable[[], Callable[[list[str]], np.ndarray]]:
+    """Factory of a small stand-in text model: hashed character n-grams, unit length.
+
+    It plays the part of a user's encoder (a real one would load weights
+    here, once per worker) and shows the calling convention.
+    """
+
+    def build() -> Callable[[list[str]], np.ndarray]:
+        import zlib
+
+        def encode(texts: list[str]) -> np.ndarray:
+            out = np.zeros((len(texts), dim), dtype=np.float64)
+            for row, text in enumerate(texts):
+                padded = f" {text.lower()} "
+                for start in range(max(len(padded) - n + 1, 0)):
+                    out[row, zlib.crc32(padded[start:start + n].encode()) % dim] += 1.0
+            norms = np.linalg.norm(out, axis=1, keepdims=True)
+            return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
+
+        return encode
+
+    return build
+
+
 def select_model(registry: DataFrame, model_id: int) -> str:
     """The registry name of ``model_id``; an unknown id fails before anything is written."""
     rows = registry.where(F.col("model_id") == F.lit(int(model_id))).select("model_name").limit(2).collect()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from matchwright.functions.text import normalized_key
 from matchwright.operators import evaluation, matching, pricing, quality, similarity, updates, vectors
-from matchwright.operators.embedding import HashingEncoder, default_model_id, select_model
 from matchwright.plans.context import MatchContext
 from matchwright.sources.tables import LEFT_MAX_LENGTHS, RIGHT_MAX_LENGTHS
 
@@ -559,6 +558,25 @@ def embed_with_registry_model(spark: SparkSession, root: str, model_id=None) ->
     return refresh_embeddings(spark, root, model_id)
 
 
+def embed_with_user_model(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Embed both catalogs with a user encoder (built once per worker), then match as usual.
+
+    ``factory`` returns the encoder callable; the default is a small
+    character n-gram model standing in for a user's own.
+    """
+    from matchwright.operators.embedding import UserEncoder, char_ngram_model, nonzero
+
+    ctx = _ctx(spark, root)
+    encoder = UserEncoder(factory or char_ngram_model())
+    sides = {}
+    for side, text in (("L", ctx.canonical_left()), ("R", ctx.canonical_right())):
+        emb = encoder.embed(text.select("product_id", "clean_text"), "clean_text", ["product_id"])
+        sides[side] = nonzero(ctx.workspace.write(emb, f"user_embeddings_{side}")).select("product_id", "embedding")
+    t = ctx.threshold()
+    top = similarity.top_k_candidates(sides["L"], sides["R"], 1, rows_per_block=ctx.rows_per_block)
+    return top.where(F.col("similarity") >= F.lit(t)).select("left_id", "right_id", "similarity")
+
+
 def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
     """Text matches the change feed adds, removes or redirects."""
     from matchwright.plans.pipeline import match_changes
