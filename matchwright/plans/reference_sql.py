@@ -241,6 +241,278 @@ FROM tpairs p JOIN mx m ON p.left_id = m.left_id AND p.similarity = m.best_simil
 GROUP BY p.left_id, m.best_similarity HAVING count(*) >= 2
 """
 
+_ALL_VECTORS = """
+allvec AS (SELECT 'L' AS side, * FROM left_vectors UNION ALL SELECT 'R' AS side, * FROM right_vectors),
+alldims AS (
+  SELECT side, model_id, len AS dim FROM (
+    SELECT side, model_id, len(embedding) AS len, count(*) AS n FROM allvec WHERE embedding IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY side, model_id ORDER BY n DESC, len ASC) = 1)
+"""
+
+VECTOR_QUALITY_REPORT_SQL = f"""
+WITH {_ALL_VECTORS},
+st AS (
+  SELECT v.side, v.model_id,
+    CASE WHEN v.embedding IS NULL THEN 'null'
+         WHEN list_bool_or(list_transform(v.embedding, lambda x: NOT isfinite(x))) THEN 'non_finite'
+         WHEN list_bool_and(list_transform(v.embedding, lambda x: x = 0)) THEN 'zero'
+         WHEN len(v.embedding) <> d.dim THEN 'wrong_length' ELSE 'ok' END AS status
+  FROM allvec v LEFT JOIN alldims d ON v.side = d.side AND v.model_id = d.model_id),
+grid AS (SELECT DISTINCT side, model_id, s.status FROM allvec,
+         (VALUES ('null'), ('non_finite'), ('zero'), ('wrong_length'), ('ok')) s(status))
+SELECT g.side, g.model_id, g.status, count(st.status) AS vectors
+FROM grid g LEFT JOIN st ON g.side = st.side AND g.model_id = st.model_id AND g.status = st.status
+GROUP BY ALL
+"""
+
+PRICE_QUALITY_REPORT_SQL = f"""
+WITH {_CLEAN},
+p AS (
+  SELECT 'L' AS side, price, {_PARSE.format(p='price')} AS v FROM left_clean
+  UNION ALL SELECT 'R', price, {_PARSE.format(p='price')} FROM right_clean),
+st AS (SELECT side, v, CASE WHEN price IS NULL THEN 'null' WHEN trim(price, ' ') = '' THEN 'blank'
+                            WHEN v IS NULL THEN 'unparsable' ELSE 'parsed' END AS status FROM p),
+grid AS (SELECT s.side, t.status FROM (VALUES ('L'), ('R')) s(side),
+         (VALUES ('null'), ('blank'), ('unparsable'), ('parsed')) t(status))
+SELECT g.side, g.status, count(st.status) AS products,
+  min(st.v) FILTER (WHERE g.status = 'parsed') AS min_value,
+  max(st.v) FILTER (WHERE g.status = 'parsed') AS max_value
+FROM grid g LEFT JOIN st ON g.side = st.side AND g.status = st.status GROUP BY g.side, g.status
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'left_products' AS table_name, 'primary_key' AS rule, 'id' AS column_name,
+  (SELECT count(*) FROM (SELECT id FROM left_products GROUP BY id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'left_products', 'not_null', 'id', count(*) FILTER (WHERE id IS NULL) FROM left_products
+UNION ALL SELECT 'left_products', 'max_length', 'name', count(*) FILTER (WHERE length(name) > 500) FROM left_products
+UNION ALL SELECT 'left_products', 'max_length', 'description', count(*) FILTER (WHERE length(description) > 2000) FROM left_products
+UNION ALL SELECT 'left_products', 'max_length', 'price', count(*) FILTER (WHERE length(price) > 50) FROM left_products
+UNION ALL SELECT 'right_products', 'primary_key', 'id',
+  (SELECT count(*) FROM (SELECT id FROM right_products GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'right_products', 'not_null', 'id', count(*) FILTER (WHERE id IS NULL) FROM right_products
+UNION ALL SELECT 'right_products', 'max_length', 'name', count(*) FILTER (WHERE length(name) > 500) FROM right_products
+UNION ALL SELECT 'right_products', 'max_length', 'description', count(*) FILTER (WHERE length(description) > 2000) FROM right_products
+UNION ALL SELECT 'right_products', 'max_length', 'manufacturer', count(*) FILTER (WHERE length(manufacturer) > 200) FROM right_products
+UNION ALL SELECT 'right_products', 'max_length', 'price', count(*) FILTER (WHERE length(price) > 50) FROM right_products
+UNION ALL SELECT 'product_mapping', 'primary_key', 'left_id,right_id',
+  (SELECT count(*) FROM (SELECT left_id, right_id FROM product_mapping GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'product_mapping', 'not_null', 'left_id', count(*) FILTER (WHERE left_id IS NULL) FROM product_mapping
+UNION ALL SELECT 'product_mapping', 'not_null', 'right_id', count(*) FILTER (WHERE right_id IS NULL) FROM product_mapping
+"""
+
+ORPHAN_TRUTH_PAIRS_SQL = """
+SELECT DISTINCT m.left_id, m.right_id,
+  m.left_id NOT IN (SELECT id FROM left_products) AS left_missing,
+  m.right_id NOT IN (SELECT id FROM right_products) AS right_missing
+FROM product_mapping m
+WHERE m.left_id NOT IN (SELECT id FROM left_products) OR m.right_id NOT IN (SELECT id FROM right_products)
+"""
+
+ORPHAN_VECTORS_SQL = f"""
+WITH {_CLEAN}
+SELECT 'L' AS side, product_id, model_id, count(*) AS vectors FROM left_vectors
+WHERE product_id NOT IN (SELECT id FROM left_clean) GROUP BY ALL
+UNION ALL
+SELECT 'R', product_id, model_id, count(*) FROM right_vectors
+WHERE product_id NOT IN (SELECT id FROM right_clean) GROUP BY ALL
+"""
+
+_CHANGES = """
+ch AS (SELECT DISTINCT ON (change_id) *, lower(trim(op, ' ')) AS op_norm FROM left_updates),
+valid AS (SELECT * FROM ch WHERE op_norm IN ('upsert', 'delete'))
+"""
+
+INVALID_LEFT_UPDATES_SQL = f"""
+WITH {_CLEAN}, {_CHANGES}
+SELECT change_id, id, op, changed_at,
+  CASE WHEN op_norm NOT IN ('upsert', 'delete') THEN 'bad_op' ELSE 'unknown_delete' END AS reason
+FROM ch
+WHERE op_norm NOT IN ('upsert', 'delete')
+   OR (op_norm = 'delete' AND id NOT IN (SELECT id FROM left_clean)
+       AND id NOT IN (SELECT id FROM ch WHERE op_norm = 'upsert'))
+"""
+
+OVERTAKEN_LEFT_CHANGES_SQL = f"""
+WITH {_CHANGES}
+SELECT c.change_id, c.id, c.changed_at, c.received_at, min(d.change_id) AS newer_change_id
+FROM valid c JOIN valid d ON c.id = d.id
+  AND (d.changed_at > c.changed_at OR (d.changed_at = c.changed_at AND d.change_id > c.change_id))
+  AND d.received_at < c.received_at
+GROUP BY ALL
+"""
+
+STALE_LEFT_VECTORS_SQL = f"""
+WITH {_CLEAN}, {_CHANGES}, {_CURRENT},
+win AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1),
+merged AS (SELECT id FROM left_clean WHERE id NOT IN (SELECT id FROM win)
+           UNION ALL SELECT id FROM win WHERE op_norm = 'upsert'),
+latest_up AS (SELECT id, max(changed_at) AS changed_at FROM valid WHERE op_norm = 'upsert' GROUP BY id)
+SELECT m.id, u.changed_at, c.embedded_at
+FROM merged m JOIN latest_up u ON m.id = u.id
+LEFT JOIN cur c ON c.side = 'L' AND c.product_id = m.id
+WHERE c.embedded_at IS NULL OR u.changed_at > c.embedded_at
+"""
+
+_PRED = f"{_TRUTH}, pred AS (SELECT DISTINCT left_id, right_id FROM best)"
+
+TRUE_POSITIVE_PAIRS_SQL = f"WITH {_CURRENT}, {_PAIRS}, {_PRED} SELECT * FROM pred INTERSECT SELECT * FROM truth"
+FALSE_POSITIVE_PAIRS_SQL = f"WITH {_CURRENT}, {_PAIRS}, {_PRED} SELECT * FROM pred EXCEPT SELECT * FROM truth"
+FALSE_NEGATIVE_PAIRS_SQL = f"WITH {_CURRENT}, {_PAIRS}, {_PRED} SELECT * FROM truth EXCEPT SELECT * FROM pred"
+COVERED_LEFT_PRODUCTS_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}, {_PRED}
+SELECT DISTINCT left_id FROM truth WHERE left_id IN (SELECT left_id FROM pred)
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
+top1 AS (SELECT left_id, right_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM pairs) WHERE rn = 1),
+levels AS (SELECT n / 100 AS t FROM range(50, 100) r(n)),
+c AS (
+  SELECT l.t,
+    (SELECT count(*) FROM truth) AS g,
+    count(b.left_id) AS p,
+    count(b.left_id) FILTER (WHERE (b.left_id, b.right_id) IN (SELECT (left_id, right_id) FROM truth)) AS tp,
+    (SELECT count(DISTINCT left_id) FROM truth) AS tl,
+    count(b.left_id) FILTER (WHERE b.left_id IN (SELECT left_id FROM truth)) AS cov
+  FROM levels l LEFT JOIN top1 b ON b.similarity >= l.t GROUP BY l.t)
+SELECT t AS similarity_threshold, g AS total_ground_truth_pairs, p AS total_predicted_pairs, tp AS true_positives,
+  p - tp AS false_positives, g - tp AS false_negatives,
+  {_RATIO.format(n='tp', d='p')} AS precision, {_RATIO.format(n='tp', d='g')} AS recall,
+  CASE WHEN p > 0 AND g > 0 THEN {_RATIO.format(n='2 * tp', d='p + g')} END AS f1,
+  {_RATIO.format(n='cov', d='tl')} AS left_coverage
+FROM c
+"""
+
+TOP_K_HIT_RATE_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
+ranked AS (SELECT left_id, right_id, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn
+           FROM pairs),
+hits AS (SELECT r.rn FROM truth t JOIN ranked r USING (left_id, right_id) WHERE r.rn <= 10),
+ks AS (SELECT k FROM range(1, 11) r(k))
+SELECT ks.k, count(h.rn) AS hits,
+  {_RATIO.format(n='count(h.rn)', d='(SELECT count(*) FROM truth)')} AS recall_at_k
+FROM ks LEFT JOIN hits h ON h.rn <= ks.k GROUP BY ks.k
+"""
+
+TRUTH_PAIR_SCORES_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM pairs)
+SELECT t.left_id, t.right_id, r.similarity, r.rn AS candidate_rank,
+  CASE WHEN r.rn IS NOT NULL THEN r.rn = 1 END AS is_best
+FROM truth t LEFT JOIN ranked r USING (left_id, right_id)
+"""
+
+MUTUAL_BEST_MATCHES_SQL = f"""
+WITH {_CURRENT}, {_PAIRS},
+rbest AS (SELECT right_id, left_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC, left_id ASC) AS rn FROM pairs) WHERE rn = 1)
+SELECT b.* FROM best b JOIN rbest r USING (left_id, right_id)
+"""
+
+UNMATCHED_LEFT_PRODUCTS_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS},
+mx AS (SELECT left_id, max(similarity) AS s FROM pairs GROUP BY left_id)
+SELECT c.id,
+  CASE WHEN c.id NOT IN (SELECT product_id FROM lv) THEN 'no_vector'
+       WHEN mx.s IS NULL THEN 'no_candidate' ELSE 'below_threshold' END AS reason,
+  CASE WHEN c.id IN (SELECT product_id FROM lv) THEN mx.s END AS best_similarity
+FROM left_clean c LEFT JOIN mx ON mx.left_id = c.id
+WHERE c.id NOT IN (SELECT left_id FROM best)
+"""
+
+CONTESTED_RIGHT_PRODUCTS_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}
+SELECT right_id, count(*) AS left_products, max(similarity) AS max_similarity FROM best
+GROUP BY right_id HAVING count(*) >= 2
+"""
+
+BUCKET_PRECISION_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
+g AS (SELECT b.*, CASE WHEN similarity >= t + 0.6 * (1.0 - t) THEN 'HIGH'
+                       WHEN similarity >= t + 0.4 * (1.0 - t) THEN 'MEDIUM' ELSE 'LOW' END AS confidence_bucket
+      FROM best b, thr)
+SELECT confidence_bucket, count(*) AS matches,
+  count(*) FILTER (WHERE (left_id, right_id) IN (SELECT (left_id, right_id) FROM truth)) AS true_positives,
+  {_RATIO.format(n="count(*) FILTER (WHERE (left_id, right_id) IN (SELECT (left_id, right_id) FROM truth))", d='count(*)')}
+    AS precision
+FROM g GROUP BY confidence_bucket
+"""
+
+MATCH_RATE_BY_MANUFACTURER_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS},
+per_right AS (SELECT right_id, count(*) AS n FROM best GROUP BY right_id)
+SELECT lower(trim(r.manufacturer, ' ')) AS manufacturer_key, count(*) AS right_products,
+  count(p.n) AS matched_right, coalesce(sum(p.n), 0) AS left_matches
+FROM right_clean r LEFT JOIN per_right p ON p.right_id = r.id GROUP BY 1
+"""
+
+_COMPARISON = f"""
+cmp AS (
+  SELECT b.left_id, b.right_id, l.price AS left_price, r.price AS right_price,
+    lower(trim(r.manufacturer, ' ')) AS manufacturer_key,
+    {_PARSE.format(p='l.price')} AS lv, {_PARSE.format(p='r.price')} AS rv,
+    CASE WHEN l.price IS NULL OR r.price IS NULL THEN 'INSUFFICIENT DATA'
+         WHEN {_PARSE.format(p='l.price')} > {_PARSE.format(p='r.price')} THEN 'LEFT_OVERPRICED'
+         WHEN {_PARSE.format(p='l.price')} < {_PARSE.format(p='r.price')} THEN 'RIGHT_OVERPRICED' END AS pricing_status
+  FROM best b LEFT JOIN left_clean l ON b.left_id = l.id LEFT JOIN right_clean r ON b.right_id = r.id)
+"""
+
+PRICING_STATUS_COUNTS_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS}, {_COMPARISON}
+SELECT pricing_status, count(*) AS matches,
+  count(*) FILTER (WHERE pricing_status IS NULL AND lv IS NOT NULL AND rv IS NOT NULL AND lv = rv) AS equal_prices
+FROM cmp GROUP BY pricing_status
+"""
+
+PRICE_DIFFERENCES_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS}, {_COMPARISON}
+SELECT left_id, right_id, lv AS left_value, rv AS right_value, lv - rv AS difference,
+  CASE WHEN rv <> 0 THEN (lv - rv) / rv END AS relative_difference
+FROM cmp WHERE lv IS NOT NULL AND rv IS NOT NULL
+"""
+
+PRICE_COMPARISON_BY_MANUFACTURER_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS}, {_COMPARISON}
+SELECT manufacturer_key, count(*) AS matches,
+  count(*) FILTER (WHERE pricing_status = 'LEFT_OVERPRICED') AS left_overpriced,
+  count(*) FILTER (WHERE pricing_status = 'RIGHT_OVERPRICED') AS right_overpriced,
+  count(*) FILTER (WHERE pricing_status = 'INSUFFICIENT DATA') AS insufficient_data,
+  count(*) FILTER (WHERE pricing_status IS NULL) AS undecided
+FROM cmp GROUP BY manufacturer_key
+"""
+
+REEMBEDDING_DRIFT_SQL = f"""
+WITH {_CURRENT},
+earlier AS (
+  SELECT m.side, m.product_id, m.embedded_at, m.embedding, c.embedded_at AS current_at, c.embedding AS ce
+  FROM m JOIN cur c ON m.side = c.side AND m.product_id = c.product_id AND m.embedded_at < c.embedded_at),
+prev_t AS (SELECT side, product_id, max(embedded_at) AS t FROM earlier GROUP BY ALL),
+prev AS (
+  SELECT e.side, e.product_id, e.current_at, e.embedded_at AS previous_at, any_value(e.embedding) AS pe,
+    any_value(e.ce) AS ce,
+    count(DISTINCT e.embedding) + max(CASE WHEN e.embedding IS NULL THEN 1 ELSE 0 END) AS n_distinct
+  FROM earlier e JOIN prev_t p ON e.side = p.side AND e.product_id = p.product_id AND e.embedded_at = p.t
+  GROUP BY e.side, e.product_id, e.current_at, e.embedded_at)
+SELECT p.side, p.product_id, p.current_at, p.previous_at,
+  list_inner_product(p.ce::DOUBLE[], p.pe::DOUBLE[])
+    / (sqrt(list_inner_product(p.ce::DOUBLE[], p.ce::DOUBLE[])) * sqrt(list_inner_product(p.pe::DOUBLE[], p.pe::DOUBLE[])))
+    AS drift_cosine
+FROM prev p JOIN dims d ON p.side = d.side
+WHERE p.n_distinct = 1 AND p.pe IS NOT NULL
+  AND list_bool_and(list_transform(p.pe, lambda x: isfinite(x)))
+  AND NOT list_bool_and(list_transform(p.pe, lambda x: x = 0))
+  AND len(p.pe) = d.dim
+"""
+
+SORTED_TOP_K_SQL = TOP_K_MATCHES_SQL
+
+FILTER_MATCHES_SQL = f"WITH {_CURRENT}, {_PAIRS} SELECT * FROM best WHERE similarity >= 0.9"
+
+APPLY_SETTINGS_SQL = f"WITH {_CURRENT}, {_PAIRS} SELECT best.*, thr.t AS similarity_threshold FROM best, thr"
+
+REBUILD_MATCHES_SQL = BEST_MATCHES_SQL
+
 ORACLE_SQL = {
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
@@ -263,4 +535,32 @@ ORACLE_SQL = {
     "hashed_embeddings": HASHED_EMBEDDINGS_SQL,
     "text_best_matches": TEXT_BEST_MATCHES_SQL,
     "tied_best_matches": TIED_BEST_MATCHES_SQL,
+    "vector_quality_report": VECTOR_QUALITY_REPORT_SQL,
+    "price_quality_report": PRICE_QUALITY_REPORT_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
+    "orphan_truth_pairs": ORPHAN_TRUTH_PAIRS_SQL,
+    "orphan_vectors": ORPHAN_VECTORS_SQL,
+    "invalid_left_updates": INVALID_LEFT_UPDATES_SQL,
+    "overtaken_left_changes": OVERTAKEN_LEFT_CHANGES_SQL,
+    "stale_left_vectors": STALE_LEFT_VECTORS_SQL,
+    "true_positive_pairs": TRUE_POSITIVE_PAIRS_SQL,
+    "false_positive_pairs": FALSE_POSITIVE_PAIRS_SQL,
+    "false_negative_pairs": FALSE_NEGATIVE_PAIRS_SQL,
+    "covered_left_products": COVERED_LEFT_PRODUCTS_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "top_k_hit_rate": TOP_K_HIT_RATE_SQL,
+    "truth_pair_scores": TRUTH_PAIR_SCORES_SQL,
+    "mutual_best_matches": MUTUAL_BEST_MATCHES_SQL,
+    "unmatched_left_products": UNMATCHED_LEFT_PRODUCTS_SQL,
+    "contested_right_products": CONTESTED_RIGHT_PRODUCTS_SQL,
+    "bucket_precision": BUCKET_PRECISION_SQL,
+    "match_rate_by_manufacturer": MATCH_RATE_BY_MANUFACTURER_SQL,
+    "pricing_status_counts": PRICING_STATUS_COUNTS_SQL,
+    "price_differences": PRICE_DIFFERENCES_SQL,
+    "price_comparison_by_manufacturer": PRICE_COMPARISON_BY_MANUFACTURER_SQL,
+    "reembedding_drift": REEMBEDDING_DRIFT_SQL,
+    "sorted_top_k": SORTED_TOP_K_SQL,
+    "filter_matches": FILTER_MATCHES_SQL,
+    "apply_settings": APPLY_SETTINGS_SQL,
+    "rebuild_matches": REBUILD_MATCHES_SQL,
 }
