@@ -142,8 +142,7 @@ counts AS (
          (SELECT count(DISTINCT left_id) FROM truth WHERE left_id IN (SELECT left_id FROM pred)) AS covered)
 """
 
-MATCHING_METRICS_SQL = f"""
-WITH {_CURRENT}, {_PAIRS}, {_COUNTS}
+_METRICS_SELECT = f"""
 SELECT (SELECT t FROM thr) AS similarity_threshold,
   total_ground_truth_pairs, total_predicted_pairs, true_positives,
   total_predicted_pairs - true_positives AS false_positives,
@@ -156,6 +155,8 @@ SELECT (SELECT t FROM thr) AS similarity_threshold,
 FROM counts
 """
 
+MATCHING_METRICS_SQL = f"WITH {_CURRENT}, {_PAIRS}, {_COUNTS} {_METRICS_SELECT}"
+
 CONFUSION_COUNTS_SQL = f"""
 WITH {_CURRENT}, {_PAIRS}, {_COUNTS}
 SELECT total_ground_truth_pairs, total_predicted_pairs, true_positives,
@@ -192,13 +193,21 @@ FROM ch GROUP BY 1
 """
 
 # Default hashing encoder over the batch text of both clean catalogs.
-_HASHED = """
+_LEFT_BATCH_TEXT = "trim(lower(coalesce(name, '') || ' ' || coalesce(description, '')), ' ')"
+_RIGHT_BATCH_TEXT = (
+    "trim(lower(coalesce(name, '') || ' ' || coalesce(description, '') || ' ' || coalesce(manufacturer, '')), ' ')"
+)
+_LEFT_RAW_TEXT = "concat_ws(' ', name, description)"
+_RIGHT_RAW_TEXT = "concat_ws(' ', name, manufacturer, description)"
+
+
+def _hashed(left_text: str, right_text: str) -> str:
+    """Default hashing encoder over the given text expressions of both clean catalogs."""
+    return f"""
 texts AS (
-  SELECT 'L' AS side, id AS product_id,
-         trim(lower(coalesce(name, '') || ' ' || coalesce(description, '')), ' ') AS clean_text FROM left_clean
+  SELECT 'L' AS side, id AS product_id, {left_text} AS clean_text FROM left_clean
   UNION ALL
-  SELECT 'R', id, trim(lower(coalesce(name, '') || ' ' || coalesce(description, '') || ' ' || coalesce(manufacturer, '')), ' ')
-  FROM right_clean),
+  SELECT 'R', id, {right_text} FROM right_clean),
 toks AS (SELECT side, product_id, unnest(regexp_extract_all(lower(clean_text), '[a-z0-9]+')) AS t FROM texts),
 hashed AS (SELECT side, product_id, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM toks),
 per_pos AS (
@@ -212,6 +221,10 @@ dense AS (
 emb AS (SELECT t.side, t.product_id, t.clean_text, d.embedding FROM texts t JOIN dense d USING (side, product_id))
 """
 
+
+_HASHED = _hashed(_LEFT_BATCH_TEXT, _RIGHT_BATCH_TEXT)
+_RAW_HASHED = _hashed(_LEFT_RAW_TEXT, _RIGHT_RAW_TEXT)
+
 _TEXT_PAIRS = """
 tl AS (SELECT product_id, embedding::DOUBLE[] AS e FROM emb
        WHERE side = 'L' AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))),
@@ -513,6 +526,154 @@ APPLY_SETTINGS_SQL = f"WITH {_CURRENT}, {_PAIRS} SELECT best.*, thr.t AS similar
 
 REBUILD_MATCHES_SQL = BEST_MATCHES_SQL
 
+BEST_SCORE_HISTOGRAM_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}
+SELECT floor(100 * s)::INTEGER AS bucket, count(*) AS left_products
+FROM (SELECT left_id, max(similarity) AS s FROM pairs GROUP BY left_id) GROUP BY 1
+"""
+
+RIGHT_SELF_MATCHES_SQL = f"""
+WITH {_CURRENT}, {_PAIRS},
+self AS (
+  SELECT a.product_id AS right_id, b.product_id AS other_right_id,
+    list_inner_product(a.e, b.e) / (sqrt(list_inner_product(a.e, a.e)) * sqrt(list_inner_product(b.e, b.e)))
+      AS similarity
+  FROM rv a, rv b WHERE a.product_id <> b.product_id)
+SELECT right_id, other_right_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC, other_right_id ASC) AS rn FROM self)
+WHERE rn = 1 AND similarity >= (SELECT t FROM thr)
+"""
+
+BEST_THRESHOLD_SQL = f"""
+WITH sweep AS ({THRESHOLD_SWEEP_SQL}),
+win AS (SELECT * FROM sweep WHERE f1 IS NOT NULL ORDER BY f1 DESC, similarity_threshold ASC LIMIT 1)
+SELECT w.similarity_threshold, w.f1, w.precision, w.recall FROM (SELECT 1) one LEFT JOIN win w ON true
+"""
+
+# Current vectors, pairs and best matches of every model at once.
+_PER_MODEL = """
+mdims AS (
+  SELECT side, model_id, len AS dim FROM (
+    SELECT side, model_id, len(embedding) AS len, count(*) AS n FROM allvec WHERE embedding IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY side, model_id ORDER BY n DESC, len ASC) = 1),
+mlatest AS (SELECT side, model_id, product_id, max(embedded_at) AS t FROM allvec GROUP BY ALL),
+mat AS (
+  SELECT v.side, v.model_id, v.product_id,
+    count(DISTINCT v.embedding) + max(CASE WHEN v.embedding IS NULL THEN 1 ELSE 0 END) AS n_distinct,
+    any_value(v.embedding) AS embedding
+  FROM allvec v JOIN mlatest l ON v.side = l.side AND v.model_id = l.model_id AND v.product_id = l.product_id
+    AND v.embedded_at = l.t
+  GROUP BY ALL),
+mcur AS (
+  SELECT a.side, a.model_id, a.product_id, a.embedding::DOUBLE[] AS e FROM mat a
+  JOIN mdims d ON a.side = d.side AND a.model_id = d.model_id
+  WHERE a.n_distinct = 1 AND a.embedding IS NOT NULL
+    AND list_bool_and(list_transform(a.embedding, lambda x: isfinite(x)))
+    AND NOT list_bool_and(list_transform(a.embedding, lambda x: x = 0)) AND len(a.embedding) = d.dim),
+mpairs AS (
+  SELECT l.model_id, l.product_id AS left_id, r.product_id AS right_id,
+    list_inner_product(l.e, r.e) / (sqrt(list_inner_product(l.e, l.e)) * sqrt(list_inner_product(r.e, r.e)))
+      AS similarity
+  FROM mcur l JOIN mcur r ON l.model_id = r.model_id AND l.side = 'L' AND r.side = 'R'),
+mthr AS (SELECT max(similarity_threshold) AS t FROM match_settings),
+mbest AS (
+  SELECT model_id, left_id, right_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_id, left_id ORDER BY similarity DESC, right_id ASC) AS rn
+    FROM mpairs) WHERE rn = 1 AND similarity >= (SELECT t FROM mthr)),
+models AS (SELECT model_id FROM left_vectors INTERSECT SELECT model_id FROM right_vectors)
+"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH {_ALL_VECTORS}, {_PER_MODEL}, {_TRUTH},
+counts AS (
+  SELECT m.model_id,
+    (SELECT count(*) FROM truth) AS g,
+    (SELECT count(*) FROM mbest b WHERE b.model_id = m.model_id) AS p,
+    (SELECT count(*) FROM mbest b JOIN truth t USING (left_id, right_id) WHERE b.model_id = m.model_id) AS tp,
+    (SELECT count(DISTINCT left_id) FROM truth) AS tl,
+    (SELECT count(DISTINCT t.left_id) FROM truth t JOIN mbest b ON b.left_id = t.left_id AND b.model_id = m.model_id)
+      AS cov
+  FROM models m)
+SELECT c.model_id, (SELECT min(model_name) FROM model_registry r WHERE r.model_id = c.model_id) AS model_name,
+  (SELECT t FROM mthr) AS similarity_threshold,
+  g AS total_ground_truth_pairs, p AS total_predicted_pairs, tp AS true_positives,
+  p - tp AS false_positives, g - tp AS false_negatives,
+  {_RATIO.format(n='tp', d='p')} AS precision, {_RATIO.format(n='tp', d='g')} AS recall,
+  CASE WHEN p > 0 AND g > 0 THEN {_RATIO.format(n='2 * tp', d='p + g')} END AS f1,
+  {_RATIO.format(n='cov', d='tl')} AS left_coverage
+FROM counts c
+"""
+
+_TEXT_GRADED = """
+SELECT left_id, right_id, similarity, 'EMBEDDING_BASED' AS match_strategy,
+  CASE WHEN similarity >= t + 0.6 * (1.0 - t) THEN 'HIGH'
+       WHEN similarity >= t + 0.4 * (1.0 - t) THEN 'MEDIUM' ELSE 'LOW' END AS confidence_bucket,
+  similarity AS final_confidence
+FROM tbest, tthr
+"""
+
+MATCH_CATALOGS_SQL = f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS} {_TEXT_GRADED}"
+
+MATCH_CATALOGS_VECTORS_SQL = GRADED_MATCHES_SQL
+
+TEXT_PRICE_COMPARISON_SQL = f"""
+WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS}
+SELECT b.left_id, b.right_id, l.price AS left_price, r.price AS right_price,
+  CASE WHEN l.price IS NULL OR r.price IS NULL THEN 'INSUFFICIENT DATA'
+       WHEN {_PARSE.format(p='l.price')} > {_PARSE.format(p='r.price')} THEN 'LEFT_OVERPRICED'
+       WHEN {_PARSE.format(p='l.price')} < {_PARSE.format(p='r.price')} THEN 'RIGHT_OVERPRICED' END AS pricing_status
+FROM tbest b LEFT JOIN left_clean l ON b.left_id = l.id LEFT JOIN right_clean r ON b.right_id = r.id
+"""
+
+TEXT_MATCHING_METRICS_SQL = (
+    f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS}, best AS (SELECT * FROM tbest), thr AS (SELECT t FROM tthr), "
+    f"{_COUNTS} {_METRICS_SELECT}"
+)
+
+REFRESH_EMBEDDINGS_SQL = f"""
+WITH {_CLEAN}, {_RAW_HASHED},
+chosen AS (SELECT min(r.model_id) AS model_id FROM model_registry r JOIN match_settings s ON r.model_name = s.default_model)
+SELECT e.side, e.product_id, (SELECT model_id FROM chosen) AS model_id, e.clean_text, e.embedding FROM emb e
+"""
+
+EMBED_WITH_REGISTRY_MODEL_SQL = REFRESH_EMBEDDINGS_SQL
+
+REFRESH_AND_REMATCH_SQL = f"WITH {_CLEAN}, {_RAW_HASHED}, {_TEXT_PAIRS} SELECT * FROM tbest"
+
+LEFT_UPDATES_STREAM_SQL = APPLY_LEFT_UPDATES_SQL
+
+SET_THRESHOLD_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}
+SELECT left_id, right_id, similarity, 'EMBEDDING_BASED' AS match_strategy,
+  CASE WHEN similarity >= 0.9 + 0.6 * (1.0 - 0.9) THEN 'HIGH'
+       WHEN similarity >= 0.9 + 0.4 * (1.0 - 0.9) THEN 'MEDIUM' ELSE 'LOW' END AS confidence_bucket,
+  similarity AS final_confidence
+FROM best WHERE similarity >= 0.9
+"""
+
+SET_TOP_K_SQL = f"""
+WITH {_CURRENT}, {_PAIRS}
+SELECT 5::BIGINT AS k, count(DISTINCT right_id) AS max_k, 5 BETWEEN 1 AND count(DISTINCT right_id) AS is_valid FROM best
+"""
+
+RESCORE_PAIRS_SQL = PAIR_SCORES_SQL
+
+REBUILD_TOP_K_SQL = TOP_K_MATCHES_SQL
+
+TRUTH_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_TRUTH},
+edges AS (SELECT ('L', left_id) AS a, ('R', right_id) AS b FROM truth
+          UNION SELECT ('R', right_id), ('L', left_id) FROM truth),
+walk(node, reach) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION SELECT w.node, e.b FROM walk w JOIN edges e ON e.a = w.reach),
+comp AS (SELECT node, min(reach) AS root FROM walk GROUP BY node),
+sizes AS (SELECT root, count(*) FILTER (WHERE node[1] = 'L') AS left_size,
+                 count(*) FILTER (WHERE node[1] = 'R') AS right_size FROM comp GROUP BY root)
+SELECT c.node[1] AS side, c.node[2] AS product_id, c.root[2] AS cluster_id, s.left_size, s.right_size
+FROM comp c JOIN sizes s USING (root)
+"""
+
 ORACLE_SQL = {
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
@@ -563,4 +724,21 @@ ORACLE_SQL = {
     "filter_matches": FILTER_MATCHES_SQL,
     "apply_settings": APPLY_SETTINGS_SQL,
     "rebuild_matches": REBUILD_MATCHES_SQL,
+    "best_score_histogram": BEST_SCORE_HISTOGRAM_SQL,
+    "right_self_matches": RIGHT_SELF_MATCHES_SQL,
+    "best_threshold": BEST_THRESHOLD_SQL,
+    "model_comparison": MODEL_COMPARISON_SQL,
+    "match_catalogs": MATCH_CATALOGS_SQL,
+    "match_catalogs_vectors": MATCH_CATALOGS_VECTORS_SQL,
+    "text_price_comparison": TEXT_PRICE_COMPARISON_SQL,
+    "text_matching_metrics": TEXT_MATCHING_METRICS_SQL,
+    "refresh_embeddings": REFRESH_EMBEDDINGS_SQL,
+    "embed_with_registry_model": EMBED_WITH_REGISTRY_MODEL_SQL,
+    "refresh_and_rematch": REFRESH_AND_REMATCH_SQL,
+    "left_updates_stream": LEFT_UPDATES_STREAM_SQL,
+    "set_threshold": SET_THRESHOLD_SQL,
+    "set_top_k": SET_TOP_K_SQL,
+    "rescore_pairs": RESCORE_PAIRS_SQL,
+    "rebuild_top_k": REBUILD_TOP_K_SQL,
+    "truth_clusters": TRUTH_CLUSTERS_SQL,
 }
