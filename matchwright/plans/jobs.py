@@ -470,12 +470,18 @@ def overtaken_left_changes(spark: SparkSession, root: str) -> DataFrame:
 def left_catalog_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The left catalog with only the changes made up to ``as_of`` applied.
 
-    Without an explicit moment, the median change time of the feed is used.
+    Without an explicit moment, the midpoint between the feed's first and last
+    change times is used.
     """
     ctx = _ctx(spark, root)
     feed = ctx.inputs.left_updates()
     if as_of is None:
-        as_of = feed.agg(F.percentile_approx("changed_at", 0.5)).first()[0]
+        bounds = feed.agg(F.min(F.unix_micros("changed_at")), F.max(F.unix_micros("changed_at"))).first()
+        if bounds[0] is None:
+            raise ValueError("the change feed is empty; pass an explicit as-of time")
+        as_of = spark.range(1).select(
+            F.timestamp_micros(F.lit((bounds[0] + bounds[1]) // 2)).alias("t")
+        ).first()[0]
     return updates.left_catalog_as_of(ctx.clean_left(), feed, as_of)
 
 

@@ -674,6 +674,71 @@ SELECT c.node[1] AS side, c.node[2] AS product_id, c.root[2] AS cluster_id, s.le
 FROM comp c JOIN sizes s USING (root)
 """
 
+LEFT_CATALOG_AS_OF_SQL = f"""
+WITH {_CLEAN}, {_CHANGES},
+x AS (SELECT make_timestamp((min(epoch_us(changed_at)) + max(epoch_us(changed_at))) // 2) AS t FROM left_updates),
+upto AS (SELECT * FROM valid WHERE changed_at <= (SELECT t FROM x)),
+win AS (SELECT * FROM upto QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT id, name, description, price, NULL::TIMESTAMPTZ AS last_changed_at FROM left_clean
+WHERE id NOT IN (SELECT id FROM win)
+UNION ALL
+SELECT id, name, description, price, changed_at FROM win WHERE op_norm = 'upsert'
+"""
+
+TEXT_PAIR_SCORES_SQL = f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS} SELECT * FROM tpairs"
+
+_MERGED_TEXT_BEST = f"""
+win AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1),
+merged AS (SELECT id, name, description, price FROM left_clean WHERE id NOT IN (SELECT id FROM win)
+           UNION ALL SELECT id, name, description, price FROM win WHERE op_norm = 'upsert'),
+mtext AS (SELECT id AS product_id, {_LEFT_BATCH_TEXT} AS clean_text FROM merged),
+mtoks AS (SELECT product_id, unnest(regexp_extract_all(lower(clean_text), '[a-z0-9]+')) AS t FROM mtext),
+mhash AS (SELECT product_id, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM mtoks),
+mpos AS (SELECT product_id, h % 128 AS pos, sum(CASE WHEN (h // 128) % 2 = 0 THEN 1 ELSE -1 END) AS v
+         FROM mhash GROUP BY ALL),
+mgrid AS (SELECT product_id, r.i FROM mtext, range(128) r(i)),
+mdense AS (SELECT g.product_id, list(coalesce(p.v, 0)::DOUBLE ORDER BY g.i) AS e
+           FROM mgrid g LEFT JOIN mpos p ON g.product_id = p.product_id AND g.i = p.pos GROUP BY ALL),
+ml AS (SELECT * FROM mdense WHERE NOT list_bool_and(list_transform(e, lambda x: x = 0))),
+mpairs2 AS (
+  SELECT l.product_id AS left_id, r.product_id AS right_id,
+    list_inner_product(l.e, r.e) / (sqrt(list_inner_product(l.e, l.e)) * sqrt(list_inner_product(r.e, r.e)))
+      AS similarity
+  FROM ml l, tr r),
+after AS (
+  SELECT left_id, right_id, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM mpairs2)
+  WHERE rn = 1 AND similarity >= (SELECT t FROM tthr))
+"""
+
+INCREMENTAL_MATCH_STREAM_SQL = f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS}, {_CHANGES}, {_MERGED_TEXT_BEST} SELECT * FROM after"
+
+MATCH_CHANGES_AFTER_UPDATES_SQL = f"""
+WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS}, {_CHANGES}, {_MERGED_TEXT_BEST}
+SELECT coalesce(o.left_id, n.left_id) AS left_id,
+  CASE WHEN o.left_id IS NULL THEN 'added' WHEN n.left_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.right_id AS old_right_id, n.right_id AS new_right_id, o.similarity AS old_similarity, n.similarity AS new_similarity
+FROM tbest o FULL JOIN after n ON o.left_id = n.left_id
+WHERE o.left_id IS NULL OR n.left_id IS NULL OR o.right_id <> n.right_id
+"""
+
+MATCH_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_CURRENT}, {_PAIRS},
+rbest AS (SELECT left_id, right_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC, left_id ASC) AS rn FROM pairs)
+  WHERE rn = 1 AND similarity >= (SELECT t FROM thr)),
+links AS (SELECT left_id, right_id FROM best UNION SELECT left_id, right_id FROM rbest),
+edges AS (SELECT ('L', left_id) AS a, ('R', right_id) AS b FROM links
+          UNION SELECT ('R', right_id), ('L', left_id) FROM links),
+walk(node, reach) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION SELECT w.node, e.b FROM walk w JOIN edges e ON e.a = w.reach),
+comp AS (SELECT node, min(reach) AS root FROM walk GROUP BY node),
+sizes AS (SELECT root, count(*) AS cluster_size FROM comp GROUP BY root)
+SELECT c.node[1] AS side, c.node[2] AS product_id, c.root[2] AS cluster_id, s.cluster_size
+FROM comp c JOIN sizes s USING (root)
+"""
+
 ORACLE_SQL = {
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
@@ -741,4 +806,9 @@ ORACLE_SQL = {
     "rescore_pairs": RESCORE_PAIRS_SQL,
     "rebuild_top_k": REBUILD_TOP_K_SQL,
     "truth_clusters": TRUTH_CLUSTERS_SQL,
+    "left_catalog_as_of": LEFT_CATALOG_AS_OF_SQL,
+    "text_pair_scores": TEXT_PAIR_SCORES_SQL,
+    "incremental_match_stream": INCREMENTAL_MATCH_STREAM_SQL,
+    "match_changes_after_updates": MATCH_CHANGES_AFTER_UPDATES_SQL,
+    "match_clusters": MATCH_CLUSTERS_SQL,
 }
