@@ -9,8 +9,8 @@ an ``embedding array<float>`` column:
   ``[a-z0-9]`` in the lower-cased text; for each token ``h`` is the first 8
   hex digits of its MD5 as an unsigned integer; position ``h mod dim`` gains
   +1 when ``floor(h / dim)`` is even and -1 otherwise. Vectors are not
-  normalized. The per-product sum is a grouping on the product key whose
-  partial aggregate runs map-side, so only one row per product is shuffled.
+  normalized. The text rows are shuffled once by product key and the
+  per-product sums run inside that partitioning.
 * :class:`UserEncoder` wraps any model given as a factory returning a
   ``list[str] -> array`` callable. The factory runs once per Python worker
   and then embeds Arrow batches through an iterator ``pandas_udf``.
@@ -42,13 +42,17 @@ class HashingEncoder:
     def embed(self, df: DataFrame, text_col: str = "clean_text", key_cols: list[str] | None = None) -> DataFrame:
         """Add ``embedding`` to ``df``; ``key_cols`` must identify its rows.
 
-        Tokens are exploded and summed per (product, position), which the
-        partial aggregate collapses map-side to at most ``dim`` rows per
-        product; a second grouping gathers those sums into one sparse map per
-        product, expanded to the dense vector with a single ``transform``.
+        The rows are hash-partitioned by their keys once; tokens are then
+        exploded and summed per (product, position), gathered into one sparse
+        map per product and expanded to the dense vector with a single
+        ``transform``, all within that partitioning, so the text is shuffled
+        once and the tokens never.
         """
         keys = key_cols or [c for c in df.columns if c != text_col]
         dim = self.dim
+        # The keys identify rows, so hashing by them is skew-free; every later
+        # grouping and the join back to the text reuse this one partitioning.
+        df = df.select(*keys, text_col).repartition(*keys)
         tokens = df.select(*keys, F.explode_outer(text_tokens(text_col)).alias("_tok"))
         h = token_hash("_tok")
         signed = tokens.select(
