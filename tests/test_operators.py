@@ -207,6 +207,29 @@ def test_apply_updates_by_change_time(spark):
     assert over == {9: 2}
 
 
+def test_overtaken_changes_match_brute_force(spark):
+    # Made-up feed: few ids, many changes each, with changed_at and received_at
+    # ties, redeliveries and invalid ops, checked against a pairwise scan.
+    rng = random.Random(7)
+    rows = []
+    for cid in range(1, 400):
+        ident = rng.choice([1, 2, 3, 4, 5, 5, 5, 5])
+        op = rng.choice(["upsert", "delete", " Delete", "noop"])
+        changed = _ts(rng.randint(0, 40))
+        rows.append((cid, ident, op, None, None, None, changed, changed + dt.timedelta(minutes=rng.randint(0, 30))))
+    rows += rows[:20]
+    valid = {r[0]: r for r in rows if r[2].strip().lower() in ("upsert", "delete")}
+    expected = {}
+    for c in valid.values():
+        later = [d[0] for d in valid.values()
+                 if d[1] == c[1] and (d[6], d[0]) > (c[6], c[0]) and d[7] < c[7]]
+        if later:
+            expected[c[0]] = min(later)
+    got = updates.overtaken_changes(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
+    assert {r.change_id: r.newer_change_id for r in got} == expected
+    assert all(r.id == valid[r.change_id][1] for r in got)
+
+
 def test_stream_merge_survives_restart(spark, tmp_path):
     from matchwright.sources.tables import UPDATES_SCHEMA
     from matchwright.streaming.catalog_stream import CatalogMerge, merge_feed_stream
