@@ -228,3 +228,38 @@ def bucket_precision(graded: DataFrame, truth: DataFrame) -> DataFrame:
         "confidence_bucket", "matches", "true_positives",
         half_up_ratio("true_positives", "matches").alias("precision"),
     )
+
+
+def recall_by_band(exact: DataFrame, found: DataFrame, search: str, by_pair: bool, scale: int = 10) -> DataFrame:
+    """Recall of an approximate search against the exact one, per band of exact similarity.
+
+    ``exact`` and ``found`` have ``left_id, right_id, similarity``. With
+    ``by_pair`` false each exact row is a left product's best, and it counts
+    as found when the search found a candidate with the same score (a tied
+    right product is as good a best); with ``by_pair`` true each exact row is
+    a pair and it counts as found when the search returned that pair. Bands
+    are ``[n/scale, (n+1)/scale)`` of the exact similarity.
+    """
+    e = exact.select(*KEYS, F.col("similarity").alias("exact_similarity"))
+    if by_pair:
+        hits = found.select(*KEYS, F.lit(1).alias("_hit"))
+        joined = e.join(hits, KEYS, "left")
+    else:
+        hits = found.groupBy("left_id").agg(F.max("similarity").alias("_found"))
+        joined = e.join(hits, "left_id", "left").withColumn(
+            "_hit", F.when(F.col("_found") >= F.col("exact_similarity"), F.lit(1))
+        )
+    band = F.floor(F.col("exact_similarity") * F.lit(scale)).cast("int")
+    per_band = joined.groupBy(band.alias("_band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("exact_rows"),
+        F.count("_hit").cast("bigint").alias("found_rows"),
+    )
+    return per_band.select(
+        F.lit(search).alias("search"),
+        (F.col("_band") / F.lit(float(scale))).alias("band_from"),
+        ((F.col("_band") + 1) / F.lit(float(scale))).alias("band_to"),
+        "exact_rows",
+        "found_rows",
+        half_up_ratio(F.col("found_rows"), F.col("exact_rows")).alias("recall"),
+    )
+

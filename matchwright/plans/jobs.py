@@ -238,7 +238,10 @@ def mutual_best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_
 
 def right_self_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Each right product's most similar other right product, at the threshold."""
-    ctx = _ctx(spark, root)
+    return _right_self_matches(_ctx(spark, root), model_id)
+
+
+def _right_self_matches(ctx: MatchContext, model_id: int) -> DataFrame:
     right = ctx.side(model_id, "R")
     t = ctx.threshold()
     best = similarity.top_k_candidates(right, right, 1, exclude_same_id=True, rows_per_block=ctx.rows_per_block)
@@ -665,3 +668,55 @@ def approximate_max_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def duplicate_right_listings(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Right products listed more than once under different ids, with each group's price spread.
+
+    Self-matches at the threshold link right products; linked products form
+    one group, found as connected components, so a product listed three
+    times is one group even when not every pair reaches the threshold.
+    """
+    from matchwright.operators import clusters
+
+    ctx = _ctx(spark, root)
+    pairs = ctx.workspace.write(_right_self_matches(ctx, model_id), "right_self_matches")
+    edges = clusters.same_side_edges(pairs, "R", "right_id", "other_right_id")
+    labels = clusters.connected_components(edges, ctx.workspace, "duplicate_right")
+    return clusters.duplicate_groups(labels, ctx.clean_right())
+
+
+def text_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report of the text-hashing encoder at thresholds 0.50 .. 0.99.
+
+    Text-hashing scores run lower than those of a trained encoder, so its
+    threshold needs its own tuning; one scoring pass serves every level.
+    """
+    ctx = _ctx(spark, root)
+    return evaluation.threshold_sweep(ctx.text_candidates(1), ctx.truth())
+
+
+def approximate_recall_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None) -> DataFrame:
+    """Measured recall of the approximate searches against exact scoring, per similarity band.
+
+    ``best``: left products whose best score the approximate best search
+    (20 tables of 6 bits) also found; ``top_k``: exact top-k pairs that the
+    approximate top-k search (16 tables of 4 bits) returned.
+    """
+    from matchwright.operators import approximate
+
+    ctx = _ctx(spark, root)
+    k = ctx.top_k() if k is None else matching.clamp_k(k)
+    left, right = ctx.side(model_id, "L"), ctx.side(model_id, "R")
+    found_best = ctx.workspace.write(
+        approximate.approximate_top_k(left, right, 1, tables=20, bits=6, rows_per_block=ctx.rows_per_block),
+        "approximate_best_candidates",
+    )
+    found_k = ctx.workspace.write(
+        approximate.approximate_top_k(left, right, k, rows_per_block=ctx.rows_per_block),
+        "approximate_top_k_candidates",
+    )
+    best = evaluation.recall_by_band(ctx.candidates(model_id, 1), found_best, "best", by_pair=False)
+    top_k = evaluation.recall_by_band(ctx.candidates(model_id, k), found_k, "top_k", by_pair=True)
+    return best.unionByName(top_k)
+

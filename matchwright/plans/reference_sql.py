@@ -376,10 +376,12 @@ WITH {_CURRENT}, {_PAIRS}, {_PRED}
 SELECT DISTINCT left_id FROM truth WHERE left_id IN (SELECT left_id FROM pred)
 """
 
-THRESHOLD_SWEEP_SQL = f"""
-WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
+def _sweep(pairs_view: str) -> str:
+    """The quality report at thresholds 0.50 .. 0.99 over each left product's best pair of ``pairs_view``."""
+    return f"""
 top1 AS (SELECT left_id, right_id, similarity FROM (
-  SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM pairs) WHERE rn = 1),
+  SELECT *, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn FROM {pairs_view})
+  WHERE rn = 1),
 levels AS (SELECT n / 100 AS t FROM range(50, 100) r(n)),
 c AS (
   SELECT l.t,
@@ -397,6 +399,11 @@ SELECT t AS similarity_threshold, g AS total_ground_truth_pairs, p AS total_pred
 FROM c
 """
 
+
+THRESHOLD_SWEEP_SQL = f"WITH {_CURRENT}, {_PAIRS}, {_TRUTH}, {_sweep('pairs')}"
+
+TEXT_THRESHOLD_SWEEP_SQL = f"WITH {_CLEAN}, {_HASHED}, {_TEXT_PAIRS}, {_TRUTH}, {_sweep('tpairs')}"
+
 TOP_K_HIT_RATE_SQL = f"""
 WITH {_CURRENT}, {_PAIRS}, {_TRUTH},
 ranked AS (SELECT left_id, right_id, row_number() OVER (PARTITION BY left_id ORDER BY similarity DESC, right_id ASC) AS rn
@@ -811,4 +818,5 @@ ORACLE_SQL = {
     "incremental_match_stream": INCREMENTAL_MATCH_STREAM_SQL,
     "match_changes_after_updates": MATCH_CHANGES_AFTER_UPDATES_SQL,
     "match_clusters": MATCH_CLUSTERS_SQL,
+    "text_threshold_sweep": TEXT_THRESHOLD_SWEEP_SQL,
 }

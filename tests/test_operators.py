@@ -289,3 +289,34 @@ def test_components_equal_union_find(spark, tmp_path):
     labels = clusters.connected_components(clusters.pair_edges(df), Workspace(spark, str(tmp_path)), "t")
     got = {(r.side, r.product_id): (r.cluster_id, r.cluster_size) for r in clusters.cluster_rows(labels).collect()}
     assert got == expected
+
+
+def test_recall_by_band_counts_ties_and_pairs(spark):
+    schema = "left_id bigint, right_id bigint, similarity double"
+    exact = spark.createDataFrame([(1, 10, 0.95), (2, 20, 0.91), (3, 30, 0.55), (4, 40, 0.52)], schema)
+    # Left 2's search found a different right product with the same score (a tie),
+    # left 3's found a worse one, left 4's found nothing.
+    found = spark.createDataFrame([(1, 10, 0.95), (2, 21, 0.91), (3, 31, 0.40)], schema)
+    best = {(r.band_from, r.exact_rows, r.found_rows, r.recall)
+            for r in evaluation.recall_by_band(exact, found, "best", by_pair=False).collect()}
+    assert best == {(0.9, 2, 2, 1.0), (0.5, 2, 0, 0.0)}
+    pairs = {(r.search, r.band_from, r.found_rows)
+             for r in evaluation.recall_by_band(exact, found, "top_k", by_pair=True).collect()}
+    assert pairs == {("top_k", 0.9, 1), ("top_k", 0.5, 0)}
+
+
+def test_duplicate_groups_chain_and_price_range(spark, tmp_path):
+    pairs = spark.createDataFrame(
+        [(101, 102, 0.9), (102, 101, 0.9), (102, 103, 0.85), (201, 202, 0.99), (202, 201, 0.99)],
+        "right_id bigint, other_right_id bigint, similarity double",
+    )
+    catalog = spark.createDataFrame(
+        [(101, "a", "$10.00"), (102, "a2", "12"), (103, "a3", None), (201, "b", "call"), (202, "b2", "$5")],
+        "id bigint, name string, price string",
+    )
+    edges = clusters.same_side_edges(pairs, "R", "right_id", "other_right_id")
+    labels = clusters.connected_components(edges, Workspace(spark, str(tmp_path)), "dups")
+    rows = {r.right_id: r for r in clusters.duplicate_groups(labels, catalog).collect()}
+    assert {k: r.group_id for k, r in rows.items()} == {101: 101, 102: 101, 103: 101, 201: 201, 202: 201}
+    assert (rows[103].group_size, rows[103].readable_prices, rows[103].min_price, rows[103].max_price) == (3, 2, 10.0, 12.0)
+    assert (rows[201].group_size, rows[201].readable_prices, rows[201].price_spread) == (2, 1, 0.0)
