@@ -18,7 +18,7 @@ from matchwright.functions.text import canonical_text, canonical_text_raw
 from matchwright.operators import matching, similarity, vectors
 from matchwright.operators.embedding import HashingEncoder, nonzero
 from matchwright.sources.store import Workspace
-from matchwright.sources.tables import MatchInputs, quarantine_rows, split_conflicts
+from matchwright.sources.tables import MatchInputs, key_summary, quarantine_rows, split_summary
 
 LEFT_TEXT_FIELDS = ("name", "description")
 RIGHT_TEXT_FIELDS = ("name", "description", "manufacturer")
@@ -49,24 +49,33 @@ class MatchContext:
         return matching.settings_top_k(self.inputs.match_settings())
 
     # catalogs ---------------------------------------------------------------
-    def _load(self, side: str) -> tuple[DataFrame, DataFrame]:
-        raw = self.inputs.left_products() if side == "L" else self.inputs.right_products()
-        return split_conflicts(raw, "id")
-
-    def clean_catalog(self, side: str) -> DataFrame:
-        """The typed snapshot with one row per id; conflicting ids quarantined."""
-        name = "left_catalog" if side == "L" else "right_catalog"
+    def _summary(self, side: str) -> DataFrame:
+        """Stored per-id summary of one raw catalog; clean rows and conflicts both read it."""
+        name = "left_catalog_keys" if side == "L" else "right_catalog_keys"
 
         def build():
             raw = self.inputs.left_products() if side == "L" else self.inputs.right_products()
-            clean, conflicts = split_conflicts(raw, "id")
-            self.workspace.write(quarantine_rows(raw, conflicts, "id"), f"{name}_quarantine")
-            return clean
+            return key_summary(raw, "id")
 
         return self._stage(name, build)
 
+    def clean_catalog(self, side: str) -> DataFrame:
+        """The typed snapshot with one row per id; conflicting ids quarantined.
+
+        The raw catalog is aggregated by id once; the clean rows are a filter
+        of that stored summary, and the quarantine re-reads only the raw rows
+        of the conflicting ids.
+        """
+        name = "left_catalog" if side == "L" else "right_catalog"
+        if name not in self._stages:
+            raw = self.inputs.left_products() if side == "L" else self.inputs.right_products()
+            clean, conflicts = split_summary(self._summary(side), "id")
+            self.workspace.write(quarantine_rows(raw, conflicts, "id"), f"{name}_quarantine")
+            self._stages[name] = clean
+        return self._stages[name]
+
     def conflicts(self, side: str) -> DataFrame:
-        return self._load(side)[1]
+        return split_summary(self._summary(side), "id")[1]
 
     def clean_left(self) -> DataFrame:
         return self.clean_catalog("L")

@@ -139,26 +139,25 @@ class MatchInputs:
         )
 
 
-def split_conflicts(raw: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Split a catalog into its clean snapshot and its conflicting keys.
-
-    Exact repeated rows count once (nulls compare equal to nulls). A key whose
-    rows differ in any column is a conflict and none of its rows is kept.
+def key_summary(raw: DataFrame, key: str = "id") -> DataFrame:
+    """Per key: its row count, its distinct row count and one of its rows.
 
-    Returns ``(clean, conflicts)``: ``clean`` has one row per non-conflicting
-    key with the values as stored; ``conflicts`` has ``key, rows,
-    distinct_rows``. Exact copies are first collapsed map-side by a grouping
-    on all columns, so a key repeated millions of times costs one row per
-    partition before the key-level shuffle.
+    Exact repeated rows count once (nulls compare equal to nulls). Exact
+    copies are first collapsed map-side by a grouping on all columns, so a
+    key repeated millions of times costs one row per partition before the
+    key-level shuffle.
     """
-    cols = raw.columns
-    others = [c for c in cols if c != key]
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = copies.groupBy(key).agg(
+    others = [c for c in raw.columns if c != key]
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy(key).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum("_copies").alias("rows"),
         F.any_value(F.struct(*others)).alias("_row"),
     )
+
+
+def split_summary(per_key: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """``(clean, conflicts)`` from a :func:`key_summary`: one pass of the summary feeds both."""
     clean = per_key.where(F.col("distinct_rows") == 1).select(key, "_row.*")
     conflicts = per_key.where(F.col("distinct_rows") > 1).select(
         key, F.col("rows").cast("bigint").alias("rows"),
@@ -167,6 +166,17 @@ def split_conflicts(raw: DataFrame, key: str = "id") -> tuple[DataFrame, DataFra
     return clean, conflicts
 
 
+def split_conflicts(raw: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Split a catalog into its clean snapshot and its conflicting keys.
+
+    A key whose rows differ in any column is a conflict and none of its rows
+    is kept. Returns ``(clean, conflicts)``: ``clean`` has one row per
+    non-conflicting key with the values as stored; ``conflicts`` has ``key,
+    rows, distinct_rows``.
+    """
+    return split_summary(key_summary(raw, key), key)
+
+
 def quarantine_rows(raw: DataFrame, conflicts: DataFrame, key: str = "id") -> DataFrame:
     """Every raw row of a conflicting key, tagged with the reason it was set aside."""
     return raw.join(conflicts.select(key), key, "left_semi").withColumn(
