@@ -746,7 +746,7 @@ SELECT c.node[1] AS side, c.node[2] AS product_id, c.root[2] AS cluster_id, s.cl
 FROM comp c JOIN sizes s USING (root)
 """
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
     "conflicting_catalog_ids": CONFLICTING_CATALOG_IDS_SQL,
