@@ -619,23 +619,23 @@ def incremental_match_stream(spark: SparkSession, root: str, files_per_batch: in
 
 def match_clusters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Groups of products linked by best matches in either direction."""
-    from matchwright.operators import clusters
+    from matchwright.operators import clusters, components
 
     ctx = _ctx(spark, root)
     t = ctx.threshold()
     left_to_right = ctx.best(model_id, t).select("left_id", "right_id")
     right_to_left = ctx.best_left_of_right(model_id).where(F.col("similarity") >= F.lit(t)).select("left_id", "right_id")
     edges = clusters.pair_edges(left_to_right.unionByName(right_to_left))
-    labels = clusters.connected_components(edges, ctx.workspace, "match_clusters")
+    labels = components.connected_components(edges, ctx.workspace, "match_clusters")
     return clusters.cluster_rows(labels).select("side", "product_id", "cluster_id", "cluster_size")
 
 
 def truth_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of products tied together by the labelled pairs."""
-    from matchwright.operators import clusters
+    from matchwright.operators import clusters, components
 
     ctx = _ctx(spark, root)
-    labels = clusters.connected_components(clusters.pair_edges(ctx.truth()), ctx.workspace, "truth_clusters")
+    labels = components.connected_components(clusters.pair_edges(ctx.truth()), ctx.workspace, "truth_clusters")
     return clusters.cluster_rows(labels).select("side", "product_id", "cluster_id", "left_size", "right_size")
 
 
@@ -677,12 +677,12 @@ def duplicate_right_listings(spark: SparkSession, root: str, model_id: int = DEF
     one group, found as connected components, so a product listed three
     times is one group even when not every pair reaches the threshold.
     """
-    from matchwright.operators import clusters
+    from matchwright.operators import clusters, components
 
     ctx = _ctx(spark, root)
     pairs = ctx.workspace.write(_right_self_matches(ctx, model_id), "right_self_matches")
     edges = clusters.same_side_edges(pairs, "R", "right_id", "other_right_id")
-    labels = clusters.connected_components(edges, ctx.workspace, "duplicate_right")
+    labels = components.connected_components(edges, ctx.workspace, "duplicate_right")
     return clusters.duplicate_groups(labels, ctx.clean_right())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchwright.functions.text import canonical_text, canonical_text_raw, parse_price
 from matchwright.functions.vectors import half_up_ratio
-from matchwright.operators import clusters, evaluation, matching, pricing, quality, similarity, updates
+from matchwright.operators import clusters, components, evaluation, matching, pricing, quality, similarity, updates
 from matchwright.operators.embedding import HashingEncoder
 from matchwright.sources.store import Workspace
 from matchwright.sources.tables import split_conflicts
@@ -286,11 +286,26 @@ def test_components_equal_union_find(spark, tmp_path):
         for node in members:
             expected[node] = (cluster, len(members))
     df = spark.createDataFrame(pairs, "left_id bigint, right_id bigint")
-    labels = clusters.connected_components(clusters.pair_edges(df), Workspace(spark, str(tmp_path)), "t")
+    labels = components.connected_components(clusters.pair_edges(df), Workspace(spark, str(tmp_path)), "t")
     got = {(r.side, r.product_id): (r.cluster_id, r.cluster_size) for r in clusters.cluster_rows(labels).collect()}
     assert got == expected
 
 
+def test_long_chain_in_random_order_and_ids_of_any_sign(spark, tmp_path):
+    rnd = random.Random(3)
+    ids = [rnd.randrange(-(1 << 62), 1 << 62) for _ in range(1000)]
+    chain = list(zip(ids, ids[1:]))
+    chain += [(5, 5), (None, 7)]  # an edge to itself and one with a missing end
+    df = spark.createDataFrame(chain, "a bigint, b bigint")
+    labels = components.connected_components(df, Workspace(spark, str(tmp_path)), "chain")
+    got = {r.node: r.label for r in labels.collect()}
+    assert got == {**{i: min(ids) for i in ids}, 5: 5}
+    pairs = spark.createDataFrame([(-5, -7), ((1 << 60), -7)], "left_id bigint, right_id bigint")
+    labels = components.connected_components(clusters.pair_edges(pairs), Workspace(spark, str(tmp_path)), "signs")
+    rows = {(r.side, r.product_id, r.cluster_id) for r in clusters.cluster_rows(labels).collect()}
+    assert rows == {("L", -5, -5), ("L", 1 << 60, -5), ("R", -7, -5)}
+
+
 def test_recall_by_band_counts_ties_and_pairs(spark):
     schema = "left_id bigint, right_id bigint, similarity double"
     exact = spark.createDataFrame([(1, 10, 0.95), (2, 20, 0.91), (3, 30, 0.55), (4, 40, 0.52)], schema)
@@ -315,7 +330,7 @@ def test_duplicate_groups_chain_and_price_range(spark, tmp_path):
         "id bigint, name string, price string",
     )
     edges = clusters.same_side_edges(pairs, "R", "right_id", "other_right_id")
-    labels = clusters.connected_components(edges, Workspace(spark, str(tmp_path)), "dups")
+    labels = components.connected_components(edges, Workspace(spark, str(tmp_path)), "dups")
     rows = {r.right_id: r for r in clusters.duplicate_groups(labels, catalog).collect()}
     assert {k: r.group_id for k, r in rows.items()} == {101: 101, 102: 101, 103: 101, 201: 201, 202: 201}
     assert (rows[103].group_size, rows[103].readable_prices, rows[103].min_price, rows[103].max_price) == (3, 2, 10.0, 12.0)
