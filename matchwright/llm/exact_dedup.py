@@ -23,7 +23,8 @@ from matchwright.sources.store import Workspace
 def name_values(rows: DataFrame, values: list[str], salts: int) -> DataFrame:
     """``rows`` with ``name`` in place of ``values``: an integer that two rows share exactly if their values are equal.
 
-    ``row`` and ``at`` identify a row. Null values equal each other.
+    ``row`` and ``at`` identify a row; there are no other columns, so both uses
+    of the first shuffle below read the same one. Null values equal each other.
     """
     here = F.struct("row", "at")
     narrowed = rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(salts))).withColumn(
@@ -51,30 +52,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     workspace = workspace or Workspace(spark)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+    count = F.greatest(F.ceil(F.octet_length("text") / block_bytes), F.lit(1)).cast("int")
+    blocks = docs.select(F.monotonically_increasing_id().alias("n"), F.col(id_col).alias("id"),
                          normalized(text_col).cast("binary").alias("text")).select(
-        "row", "id", "text", F.greatest(F.ceil(F.octet_length("text") / block_bytes), F.lit(1)).cast("int").alias("blocks"),
-        F.sha2("text", 256).alias("sha")
-    ).select("row", "blocks", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
-            F.substring("text", i * block_bytes + 1, F.lit(block_bytes)).alias("block"),
-            F.when(i == 0, F.col("id")).alias("id"), F.when(i == 0, F.col("sha")).alias("sha")))).alias("at", "part")
-    ).select("row", "at", "blocks", "part.*")
-    first = workspace.write(name_values(blocks, ["block"], salts), "names_0")
-    most = first.agg(F.max("blocks")).first()[0] or 1
-    names, width, level = first.select("row", "at", "blocks", "name"), 1, 0
-    done = names.where("blocks = 1")
+        F.struct("n", "id", count.alias("blocks"), F.unhex(F.sha2("text", 256)).alias("sha")).alias("row"), "text"
+    ).select("row", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.col("row.blocks") - 1),
+        lambda i: F.substring("text", i * block_bytes + 1, F.lit(block_bytes)))).alias("at", "block"))
+    names = workspace.write(name_values(blocks, ["block"], salts), "names_0")
+    most = names.agg(F.max("row.blocks")).first()[0] or 1
+    whole, width, level = names.where("row.blocks = 1"), 1, 0
     while width < most:
         width, level = 2 * width, level + 1
         side = lambda k: F.max(F.when(F.col("at") % 2 == k, F.col("name")))
-        pairs = names.where(F.col("blocks") > width // 2).groupBy(
-            "row", F.floor(F.col("at") / 2).cast("int").alias("at"), "blocks").agg(side(0).alias("left"), side(1).alias("right"))
+        pairs = names.where(F.col("row.blocks") > width // 2).groupBy(
+            "row", F.floor(F.col("at") / 2).cast("int").alias("at")).agg(side(0).alias("left"), side(1).alias("right"))
         names = workspace.write(name_values(pairs, ["left", "right"], salts), f"names_{level}")
-        done = done.unionByName(names.where(F.col("blocks").between(width // 2 + 1, width)))
-    whole = first.where("at = 0").select("row", "id", "sha").join(done.select("row", "blocks", "name"), "row")
+        whole = whole.unionByName(names.where(F.col("row.blocks").between(width // 2 + 1, width)))
+    whole = whole.select(F.col("row.n").alias("row"), "row.id", "row.blocks", "row.sha", "name")
     groups = whole.groupBy("blocks", "name").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("keep"))
     return whole.join(groups, ["blocks", "name"]).select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"))
+        (F.col("row") == F.col("keep.row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
