@@ -59,7 +59,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Fixed quality rules and the likelihood-ratio verdict for every document; texts labelled good are the trusted ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     good = _table(spark, root, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("trusted"))
-    return quality.judge_quality(docs, quality.ratio_weights(docs.join(good, "doc_id", "left"), "trusted"))
+    marked = docs.join(good.hint("merge"), "doc_id", "left")  # labels grow with the documents, so they are not broadcast
+    return quality.judge_quality(docs, quality.ratio_weights(marked, "trusted"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
