@@ -36,9 +36,9 @@ class WordTokenizer:
 
     No token of such a tokenizer reaches across white space, so each distinct
     word is tokenized once and the ids of a text are those of its words in turn.
-    Words of ASCII letters, alone or closed by full stops and commas, go to the
-    tokenizer many at a time, in one line. The vocabulary marks the ids that end
-    a run of letters or of signs, and these tell the words apart.
+    If the tokenizer also ignores case and marks the ends of words, full stops and
+    commas after a word are looked up apart from it, and words of ASCII letters go
+    to a copy without the steps that cannot change them, many in one line.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,34 +46,40 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        model = json.loads(tokenizer_json)["model"]
-        suffix = model.get("end_of_word_suffix")
-        vocabulary = model["vocab"]
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix:
+        settings = json.loads(tokenizer_json)
+        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), settings["model"]["vocab"]
+        self.ignores_case = bool(suffix) and '"Lowercase"' in json.dumps(settings.get("normalizer"))
+        if self.ignores_case:
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.in_lines = bool(suffix)
+            settings |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
+            self.plain_tokenizer = Tokenizer.from_str(json.dumps(settings))
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def words(self, text: bytes) -> list[bytes]:
+        return (text.lower() if self.ignores_case else text).split()
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Tokenize the words of ``texts`` that are not known yet."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*texts).difference(self.known)
-        plain = [w for w in new if w.isalpha()] if self.in_lines else []
-        closed = [w for w in new if w[-1] in b".," and w.rstrip(b".,").isalpha()] if self.in_lines else []
-        for runs, words in ((1, plain), (2, closed)):
-            for first in range(0, len(words), 1000):
-                line = words[first:first + 1000]
-                ids = self._encode([b" ".join(line).decode()])[0]
-                stops = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4)[runs - 1::runs].tolist()
-                self.known.update(zip(line, map(ids.__getitem__, map(slice, [0, *stops], stops))))
-        others = list(new.difference(plain, closed))
-        self.known.update(zip(others, self._encode([w.decode() for w in others])))
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = set().union(*texts).difference(known)
+        closed = []
+        if self.ignores_case:
+            closed = [(w, core) for w in new if w[-1] in b".," and (core := w.rstrip(b".,")).decode().isalpha()]
+            new.difference_update([w for w, _ in closed])
+            new.update({core for _, core in closed}.difference(known), {w[len(core):] for w, core in closed}.difference(known))
+            plain = [w for w in new if w.isalpha()]
+            new.difference_update(plain)
+            for first in range(0, len(plain), 1000):
+                line = plain[first:first + 1000]
+                ids = np.array(self.plain_tokenizer.encode(b" ".join(line).decode()).ids, "<u4")
+                stops, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+                known.update(zip(line, map(packed.__getitem__, map(slice, [0, *stops], stops))))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
+        known.update([(w, known[core] + known[w[len(core):]]) for w, core in closed])
 
     def ids(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
@@ -179,7 +185,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
             id_type = batch.column(0).type
             ids, texts = batch.column(0).to_pylist(), as_bytes(batch.column(1))
             for first in range(0, len(ids), 1000):
-                words = [t.split() for t in texts[first:first + 1000]]
+                words = [tokenizer.words(t) for t in texts[first:first + 1000]]
                 tokenizer.learn(words)
                 for name, own in zip(ids[first:first + 1000], words):
                     names.append(name)
