@@ -49,7 +49,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: in
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 17, range_rows: int = 200_000,
+                weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 17, range_rows: int = 20_000,
                 workspace: Workspace | None = None) -> DataFrame:
     """One row per row of ``docs``: ``id_col, source, size, source_size, target, copies, taken``.
 
@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ).alias("finish"))
 
     order = ["finish", "place", "row", "lap"]
-    line = workspace.write(served.repartitionByRange(ranges * max_repeats, *order).select(
+    line = workspace.write(served.repartitionByRange(*order).select(
         *order, "size", F.spark_partition_id().alias("stretch")), "line")
     ahead = line.groupBy("stretch").agg(F.sum("size").alias("_size")).withColumn(
         "ahead", F.sum("_size").over(Window.orderBy("stretch")) - F.col("_size")).drop("_size")

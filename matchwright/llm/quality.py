@@ -40,7 +40,7 @@ def ratio_weights(docs: DataFrame, trusted_col: str, text_col: str = "text", buc
                          F.explode(words_of(text_col)).alias("word")).select(
         "trusted", F.explode(gram_buckets("word", buckets)).alias("bucket")
     ).groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count_if("trusted").alias("good"))
-    share = lambda n: (F.col(n) + smoothing) / (F.sum(n).over(Window.partitionBy()) + smoothing * buckets)
+    share = lambda n: (F.col(n) + smoothing) / F.sum(F.col(n) + smoothing).over(Window.partitionBy())
     ratio = F.when(F.sum("good").over(Window.partitionBy()) == 0, 0.0).otherwise(F.log(share("good") / share("raw")))
     return counts.select("bucket", ratio.alias("weight"))
 
