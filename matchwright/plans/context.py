@@ -7,6 +7,11 @@ them, and every later job of the same context reads the stored table. So a
 new threshold or k re-ranks stored candidates and never re-embeds or
 rescores, and a lost executor re-reads a stored stage instead of replaying
 its lineage.
+
+With a ``store`` folder the stages outlive the context. Later contexts on the
+same folder read them for as long as the input tables stay as they are, and
+find the settings and matches that earlier jobs stored there. Without one, a
+context answers from the input tables alone.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from matchwright.functions.text import canonical_text, canonical_text_raw
 from matchwright.operators import matching, similarity, vectors
 from matchwright.operators.embedding import HashingEncoder, nonzero
-from matchwright.sources.store import Workspace
+from matchwright.sources.store import Workspace, folder_version
 from matchwright.sources.tables import MatchInputs, key_summary, quarantine_rows, split_summary
 
 LEFT_TEXT_FIELDS = ("name", "description")
@@ -29,24 +34,48 @@ class MatchContext:
     """Inputs under ``root`` plus a workspace of stored stages."""
 
     def __init__(self, spark: SparkSession, root: str, workspace: Workspace | None = None,
-                 fmt: str = "parquet", rows_per_block: int = similarity.DEFAULT_ROWS_PER_BLOCK):
+                 fmt: str = "parquet", rows_per_block: int = similarity.DEFAULT_ROWS_PER_BLOCK,
+                 store: str | None = None):
         self.spark = spark
         self.inputs = MatchInputs(spark, root, fmt)
-        self.workspace = workspace or Workspace(spark)
+        self.workspace = workspace or Workspace(spark, store)
+        self.lasting = store is not None
+        self._prefix = f"stages_{folder_version(spark, root)}/" if self.lasting else ""
         self.rows_per_block = rows_per_block
         self._stages: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self._stages:
-            self._stages[name] = self.workspace.write(build(), name)
+            path = self._prefix + name
+            kept = self.lasting and self.workspace.exists(path)
+            self._stages[name] = self.workspace.read(path) if kept else self.workspace.write(build(), path)
         return self._stages[name]
 
     # settings ---------------------------------------------------------------
+    def settings(self) -> DataFrame:
+        """The settings row: the stored one if an earlier job changed it, else the input's."""
+        if self.lasting and self.workspace.exists("match_settings"):
+            return self.workspace.read("match_settings")
+        return self.inputs.match_settings()
+
+    def change_settings(self, **values) -> None:
+        """Store the settings row with new values in some columns."""
+        settings = self.settings()
+        row = settings.first().asDict() | values  # one row, read before its table is replaced
+        self.workspace.write(self.spark.createDataFrame([tuple(row[c] for c in settings.columns)], settings.schema),
+                             "match_settings")
+
     def threshold(self) -> float:
-        return matching.settings_threshold(self.inputs.match_settings())
+        return matching.settings_threshold(self.settings())
 
     def top_k(self) -> int:
-        return matching.settings_top_k(self.inputs.match_settings())
+        return matching.settings_top_k(self.settings())
+
+    def stored_matches(self, rebuild: bool = False) -> DataFrame:
+        """The match table; built from the stored candidates if there is none yet, or on request."""
+        if not rebuild and self.lasting and self.workspace.exists("product_matches"):
+            return self.workspace.read("product_matches")
+        return self.workspace.write(self.best(), "product_matches")
 
     # catalogs ---------------------------------------------------------------
     def _summary(self, side: str) -> DataFrame:
@@ -67,12 +96,14 @@ class MatchContext:
         of the conflicting ids.
         """
         name = "left_catalog" if side == "L" else "right_catalog"
-        if name not in self._stages:
+
+        def build():
             raw = self.inputs.left_products() if side == "L" else self.inputs.right_products()
             clean, conflicts = split_summary(self._summary(side), "id")
             self.workspace.write(quarantine_rows(raw, conflicts, "id"), f"{name}_quarantine")
-            self._stages[name] = clean
-        return self._stages[name]
+            return clean
+
+        return self._stage(name, build)
 
     def conflicts(self, side: str) -> DataFrame:
         return split_summary(self._summary(side), "id")[1]
@@ -116,19 +147,24 @@ class MatchContext:
 
     # vectors ----------------------------------------------------------------
     def current(self, model_id: int = 7) -> DataFrame:
-        """Stored current vectors of both sides for one model."""
-        return self._stage(f"current_vectors_m{model_id}",
-                           lambda: vectors.current_vectors(self.inputs.vectors(), model_id)[0])
+        """Stored current vectors of both sides for one model; unusable latest ones are stored apart with the reason."""
+
+        def build():
+            usable, unusable = vectors.current_vectors(self.inputs.vectors(), model_id)
+            self.workspace.write(unusable, f"current_vectors_m{model_id}_quarantine")
+            return usable
+
+        return self._stage(f"current_vectors_m{model_id}", build)
 
     def side(self, model_id: int, side: str) -> DataFrame:
         """One side's current vectors, read afresh so that both sides can meet in one plan."""
         self.current(model_id)
-        return vectors.side_vectors(self.workspace.read(f"current_vectors_m{model_id}"), side)
+        return vectors.side_vectors(self.workspace.read(f"{self._prefix}current_vectors_m{model_id}"), side)
 
     def current_side(self, model_id: int, side: str) -> DataFrame:
         """One side's current vectors with all their columns."""
         self.current(model_id)
-        stored = self.workspace.read(f"current_vectors_m{model_id}")
+        stored = self.workspace.read(f"{self._prefix}current_vectors_m{model_id}")
         return stored.where(F.col("side") == F.lit(side))
 
     # scoring ----------------------------------------------------------------

@@ -4,6 +4,9 @@
 :class:`MatchContext`, which stores shared stages in a workspace under the
 session's checkpoint directory, and returns a lazy DataFrame of its report.
 Parameters take the documented defaults and can be passed by keyword.
+
+Jobs with a ``store`` parameter can share a lasting folder: with one, they reuse
+each other's stages and settings and replace their tables in place.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from matchwright.sources.tables import LEFT_MAX_LENGTHS, RIGHT_MAX_LENGTHS
 DEFAULT_MODEL = 7
 
 
-def _ctx(spark: SparkSession, root: str) -> MatchContext:
-    return MatchContext(spark, root)
+def _ctx(spark: SparkSession, root: str, store: str | None = None) -> MatchContext:
+    return MatchContext(spark, root, store=store)
 
 
 # ---------------------------------------------------------------- loading ---
@@ -97,9 +100,9 @@ def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_quality_report(parse_prices(spark, root))
 
 
-def hashed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+def hashed_embeddings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Default-encoder embeddings of both catalogs' batch text (stored tables)."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     return ctx.text_embeddings("L").select(F.lit("L").alias("side"), "*").unionByName(
         ctx.text_embeddings("R").select(F.lit("R").alias("side"), "*")
     )
@@ -158,14 +161,14 @@ def pairs_above_threshold(spark: SparkSession, root: str, model_id: int = DEFAUL
 # --------------------------------------------------------------- matching ---
 
 def best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
-                 threshold: float | None = None) -> DataFrame:
+                 threshold: float | None = None, store: str | None = None) -> DataFrame:
     """Each left product's best right candidate, kept at the threshold."""
-    return _ctx(spark, root).best(model_id, threshold)
+    return _ctx(spark, root, store).best(model_id, threshold)
 
 
-def top_k_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None) -> DataFrame:
+def top_k_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None, store: str | None = None) -> DataFrame:
     """The k best right candidates of each left product, regardless of threshold."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     k = ctx.top_k() if k is None else matching.clamp_k(k)
     return ctx.candidates(model_id, k).select("left_id", "right_id", "similarity", "rank")
 
@@ -175,9 +178,9 @@ def sorted_top_k(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
     return top_k_matches(spark, root, model_id, k).orderBy("left_id", "rank")
 
 
-def rebuild_top_k(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_top_k(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The stored top-k table rebuilt with the configured k, in left id, rank order."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     k = ctx.top_k()
     table = ctx.candidates(DEFAULT_MODEL, k).select("left_id", "right_id", "similarity", "rank")
     stored = ctx.workspace.write(table.orderBy("left_id", "rank"), "product_matches_top_k")
@@ -185,48 +188,46 @@ def rebuild_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graded_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
-                   threshold: float | None = None) -> DataFrame:
+                   threshold: float | None = None, store: str | None = None) -> DataFrame:
     """The matches with a confidence grade."""
-    return _ctx(spark, root).graded(model_id, threshold)
+    return _ctx(spark, root, store).graded(model_id, threshold)
 
 
-def filter_matches(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
+def filter_matches(spark: SparkSession, root: str, threshold: float = 0.9, store: str | None = None) -> DataFrame:
     """Stored matches at or above a new threshold, without rescoring."""
-    ctx = _ctx(spark, root)
-    stored = ctx.workspace.write(ctx.best(DEFAULT_MODEL), "product_matches")
+    ctx = _ctx(spark, root, store)
+    stored = ctx.stored_matches()
     return matching.filter_matches(stored, threshold)
 
 
-def apply_settings(spark: SparkSession, root: str) -> DataFrame:
+def apply_settings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored matches filtered by the settings' threshold, shown on each row."""
-    ctx = _ctx(spark, root)
-    stored = ctx.workspace.write(ctx.best(DEFAULT_MODEL), "product_matches")
-    return matching.apply_settings(stored, ctx.inputs.match_settings())
+    ctx = _ctx(spark, root, store)
+    stored = ctx.stored_matches()
+    return matching.apply_settings(stored, ctx.settings())
 
 
-def set_threshold(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
+def set_threshold(spark: SparkSession, root: str, threshold: float = 0.9, store: str | None = None) -> DataFrame:
     """Store a new threshold and regrade the stored matches; nothing is rebuilt."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     t = matching.check_threshold(threshold)
-    stored = ctx.workspace.write(ctx.best(DEFAULT_MODEL), "product_matches")
-    settings = ctx.inputs.match_settings().withColumn("similarity_threshold", F.lit(t).cast("double"))
-    ctx.workspace.write(settings, "match_settings")
+    stored = ctx.stored_matches()
+    ctx.change_settings(similarity_threshold=float(t))
     return matching.grade_matches(stored, t)
 
 
-def rebuild_matches(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_matches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replace the stored matches from the stored candidates at the current threshold."""
-    ctx = _ctx(spark, root)
-    return ctx.workspace.write(ctx.best(DEFAULT_MODEL, ctx.threshold()), "product_matches")
+    ctx = _ctx(spark, root, store)
+    return ctx.stored_matches(rebuild=True)
 
 
-def set_top_k(spark: SparkSession, root: str, k=5) -> DataFrame:
+def set_top_k(spark: SparkSession, root: str, k=5, store: str | None = None) -> DataFrame:
     """Check a proposed k against the matched right products; store it when valid."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     bound = ctx.workspace.write(matching.top_k_bound(ctx.best(DEFAULT_MODEL), k), "top_k_check")
     if bound.where("is_valid").count() > 0:
-        settings = ctx.inputs.match_settings().withColumn("default_top_k", F.lit(int(k)).cast("bigint"))
-        ctx.workspace.write(settings, "match_settings")
+        ctx.change_settings(default_top_k=int(k))
     return bound
 
 
@@ -426,9 +427,10 @@ def truth_pair_scores(spark: SparkSession, root: str, model_id: int = DEFAULT_MO
 
 # ---------------------------------------------------------------- pricing ---
 
-def price_comparison(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, threshold=None) -> DataFrame:
+def price_comparison(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, threshold=None,
+                     store: str | None = None) -> DataFrame:
     """Both raw prices of every graded match and which shop charges more."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     return pricing.price_comparison(ctx.graded(model_id, threshold), ctx.clean_left(), ctx.clean_right())
 
 
@@ -595,21 +597,21 @@ def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming ---
 
-def left_updates_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def left_updates_stream(spark: SparkSession, root: str, files_per_batch: int = 1, store: str | None = None) -> DataFrame:
     """The change-feed merge run as a stream; returns the final stored catalog."""
     from matchwright.streaming.catalog_stream import CatalogMerge, merge_feed_stream, read_feed
 
-    ctx = _ctx(spark, root)
-    feed = read_feed(spark, root, "left_updates.parquet", files_per_batch)
+    ctx = _ctx(spark, root, store)
+    feed = read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch)
     return merge_feed_stream(feed, CatalogMerge(ctx.workspace, ctx.clean_left()))
 
 
-def incremental_match_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_match_stream(spark: SparkSession, root: str, files_per_batch: int = 1, store: str | None = None) -> DataFrame:
     """Text matches kept current from the change feed; returns the final stored matches."""
     from matchwright.streaming.catalog_stream import CatalogMerge, MatchMaintainer, match_feed_stream, read_feed
 
-    ctx = _ctx(spark, root)
-    feed = read_feed(spark, root, "left_updates.parquet", files_per_batch)
+    ctx = _ctx(spark, root, store)
+    feed = read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch)
     merge = CatalogMerge(ctx.workspace, ctx.clean_left(), name="match_stream")
     maintainer = MatchMaintainer(merge, ctx.text_side("R"), ctx.threshold(), rows_per_block=ctx.rows_per_block)
     return match_feed_stream(feed, maintainer)

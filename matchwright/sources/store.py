@@ -10,6 +10,7 @@ them.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,10 +67,25 @@ class Workspace:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return jpath.getFileSystem(hadoop_conf).exists(jpath)
+        """Whether the stage has been written to the end; a write that was stopped leaves no marker."""
+        fs, path = file_system(self.spark, f"{self.path(name)}/_SUCCESS")
+        return fs.exists(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def folder_version(spark: SparkSession, folder: str) -> str:
+    """A short name that changes when any table in the folder is replaced, added or removed."""
+    fs, path = file_system(spark, folder)
+    tables = []
+    for entry in fs.listStatus(path):
+        size = fs.getContentSummary(entry.getPath())
+        tables.append((entry.getPath().getName(), entry.getModificationTime(), size.getLength(), size.getFileCount()))
+    return hashlib.sha256(repr(sorted(tables)).encode()).hexdigest()[:16]
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
+from matchwright.operators import similarity, updates
 from matchwright.plans import jobs
 from tests.conftest import data_dir
 
@@ -40,3 +45,40 @@ def test_approximate_recall_report_totals(spark):
         totals[r.search] = totals.get(r.search, 0) + r.exact_rows
     assert totals["best"] == jobs.top_k_matches(spark, folder).where("rank = 1").count()
     assert totals["top_k"] == jobs.top_k_matches(spark, folder).count()
+
+
+def test_a_stored_threshold_takes_effect_without_rescoring(spark, tmp_path, monkeypatch):
+    root, store = data_dir("sf0.001"), str(tmp_path / "store")
+    before = jobs.best_matches(spark, root, store=store).count()
+    monkeypatch.setattr(similarity, "top_k_candidates", lambda *a, **k: pytest.fail("scored again"))
+    jobs.set_threshold(spark, root, threshold=0.95, store=store)
+    rebuilt = jobs.rebuild_matches(spark, root, store=store)
+    assert 0 < rebuilt.count() < before and rebuilt.where("similarity < 0.95").count() == 0
+    jobs.set_top_k(spark, root, k=2, store=store)
+    assert jobs.best_matches(spark, root, store=store).count() == rebuilt.count()  # the new k left the threshold alone
+    monkeypatch.undo()
+    assert jobs.best_matches(spark, root).count() == before  # without the store, the input's settings hold
+
+
+def test_streamed_feed_in_a_folder_equals_the_batch_merge(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    for name in ("left_products", "right_products", "left_updates"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3 if name == "left_updates" else 1).write.parquet(f"{root}/{name}.parquet")
+    batch = jobs.apply_left_updates(spark, root).select("id", "name", "description", "price")
+    streamed = jobs.left_updates_stream(spark, root, store=str(tmp_path / "store"))
+    assert sorted(batch.collect(), key=str) == sorted(streamed.select(batch.columns).collect(), key=str)
+    again = jobs.left_updates_stream(spark, root, store=str(tmp_path / "store"))
+    assert again.count() == batch.count()
+
+
+def test_latency_days_are_utc_in_any_session(spark):
+    at = lambda hour: dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc)
+    rows = [(1, 5, "upsert", "n", None, None, at(1), at(3))]
+    feed = spark.createDataFrame(rows, "change_id bigint, id bigint, op string, name string, description string, price string, "
+                                       "changed_at timestamp, received_at timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [r.change_date for r in updates.change_feed_latency(feed).collect()] == [dt.date(2026, 3, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
