@@ -57,25 +57,21 @@ def _fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np
     prior = float(np.log((positive + 0.5) / (n - positive + 0.5)))
     if not positive or positive == n:
         return ToxicityModel({}, prior)
-    names, at = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(n), [len(f) for f in features])
-    held = np.stack([np.bincount(at[toxic[row] == label], minlength=len(names)) for label in (0, 1)]).astype(float)
+    names, total = np.unique(np.concatenate(features), return_counts=True)
+    own, count = np.unique(np.concatenate([f for f, label in zip(features, toxic) if label]), return_counts=True)
+    held = np.zeros((2, len(names)))
+    held[1, np.searchsorted(names, own)] = count
+    held[0] = total - held[1]
     table = np.stack([held, np.array([[n - positive], [positive]]) - held])  # with and without the feature, by label
     expected = table.sum(0, keepdims=True) * table.sum(1, keepdims=True) / n
     strength = (table * np.log(np.maximum(table, 1e-9) / expected)).sum((0, 1))  # log-likelihood ratio
-    kept = np.sort(np.argsort(-strength, kind="stable")[:size])
-    column = np.full(len(names), -1)
-    column[kept] = np.arange(len(kept))
-    x = np.zeros((n, len(kept) + 1), np.float32)
-    x[:, -1] = 1
-    used = column[at] >= 0
-    x[row[used], column[at[used]]] = 1
+    kept = names[np.sort(np.argsort(-strength, kind="stable")[:size])]
+    present = lambda f: np.append(np.isin(kept, f, assume_unique=True), True).astype(np.float32)
+    x = np.stack([present(f) for f in features])
     changes = []
     for i, other in enumerate(swapped):
         if other is not None:
-            changed = x[i].copy()
-            changed[:-1] = np.isin(names[kept], other)
-            changes.append(x[i] - changed)
+            changes.append(x[i] - present(other))
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     curve = np.diag(penalty)
@@ -95,12 +91,12 @@ def _fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np
         weights, gained, reached = weights - step, reached - value, value
         if gained < 1e-3:
             break
-    return ToxicityModel(dict(zip(names[kept].tolist(), weights[:-1].tolist())), float(weights[-1]))
+    return ToxicityModel(dict(zip(kept.tolist(), weights[:-1].tolist())), float(weights[-1]))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          label_col: str = "toxic", identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-                         max_rows: int = 12_000, features: int = 256, fairness: float = 10.0,
+                         max_rows: int = 8_000, features: int = 256, fairness: float = 10.0,
                          ridge: float = 0.05) -> ToxicityModel:
     """Fit on the labelled rows of ``docs``.
 
