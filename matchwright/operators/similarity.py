@@ -197,9 +197,13 @@ def score_grid(left: DataFrame, right: DataFrame, mode: str = "top", k: int = 1,
         raise ValueError(f"unknown scoring mode {mode!r}")
     if mode == "above" and threshold is None:
         raise ValueError("mode 'above' needs a threshold")
+    left, right = left.select("product_id", "embedding"), right.select("product_id", "embedding")
+    return grid_cells(left, right, _cell_function(mode, k, threshold, exclude_same_id), rows_per_block)
+
+
+def grid_cells(left: DataFrame, right: DataFrame, cell, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Apply ``cell(left block, right block)``, which returns scored pairs, to every pair of blocks of two keyed tables."""
     spark = left.sparkSession
-    left = left.select("product_id", F.col("embedding"))
-    right = right.select("product_id", F.col("embedding"))
     n_left, n_right = left.count(), right.count()
     if n_left == 0 or n_right == 0:
         return spark.createDataFrame([], PAIR_SCHEMA)
@@ -211,18 +215,12 @@ def score_grid(left: DataFrame, right: DataFrame, mode: str = "top", k: int = 1,
         return df.select(
             F.pmod(F.xxhash64("product_id"), F.lit(own)).cast("int").alias(own_name),
             F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(other_name),
-            "product_id",
-            "embedding",
+            *df.columns,
         ).repartition(parts, "lb", "rb")
 
     left_rep = replicate(left, left_blocks, right_blocks, "lb", "rb")
     right_rep = replicate(right, right_blocks, left_blocks, "rb", "lb")
-    cell = _cell_function(mode, k, threshold, exclude_same_id)
-    return (
-        left_rep.groupBy("lb", "rb")
-        .cogroup(right_rep.groupBy("lb", "rb"))
-        .applyInArrow(cell, PAIR_SCHEMA)
-    )
+    return left_rep.groupBy("lb", "rb").cogroup(right_rep.groupBy("lb", "rb")).applyInArrow(cell, PAIR_SCHEMA)
 
 
 def rank_window(partition: str = "left_id", order_id: str = "right_id") -> Window:

@@ -59,9 +59,10 @@ class MatchContext:
         return self.inputs.match_settings()
 
     def change_settings(self, **values) -> None:
-        """Store the settings row with new values in some columns."""
+        """Store the settings row with new values in some columns; of several rows the largest values count."""
         settings = self.settings()
-        row = settings.first().asDict() | values  # one row, read before its table is replaced
+        largest = settings.agg(*[F.max(c).alias(c) for c in settings.columns])
+        row = largest.first().asDict() | values  # one row, read before its table is replaced
         self.workspace.write(self.spark.createDataFrame([tuple(row[c] for c in settings.columns)], settings.schema),
                              "match_settings")
 
@@ -71,11 +72,11 @@ class MatchContext:
     def top_k(self) -> int:
         return matching.settings_top_k(self.settings())
 
-    def stored_matches(self, rebuild: bool = False) -> DataFrame:
+    def stored_matches(self, rebuild: bool = False, model_id: int = 7) -> DataFrame:
         """The match table; built from the stored candidates if there is none yet, or on request."""
         if not rebuild and self.lasting and self.workspace.exists("product_matches"):
             return self.workspace.read("product_matches")
-        return self.workspace.write(self.best(), "product_matches")
+        return self.workspace.write(self.best(model_id), "product_matches")
 
     # catalogs ---------------------------------------------------------------
     def _summary(self, side: str) -> DataFrame:

@@ -746,7 +746,41 @@ SELECT c.node[1] AS side, c.node[2] AS product_id, c.root[2] AS cluster_id, s.cl
 FROM comp c JOIN sizes s USING (root)
 """
 
+COMBINED_CATALOG_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS},
+counted AS (SELECT left_id, right_id FROM best WHERE left_id IN (SELECT id FROM left_clean) AND right_id IN (SELECT id FROM right_clean)),
+ids AS (
+  SELECT 'both' AS availability, left_id, right_id FROM counted
+  UNION ALL SELECT 'left_only', id, NULL FROM left_clean WHERE id NOT IN (SELECT left_id FROM counted)
+  UNION ALL SELECT 'right_only', NULL, id FROM right_clean WHERE id NOT IN (SELECT right_id FROM counted))
+SELECT availability, left_id, right_id, l.name AS left_name, r.name AS right_name, r.manufacturer, l.price AS left_price,
+  r.price AS right_price, least({_PARSE.format(p='l.price')}, {_PARSE.format(p='r.price')}) AS lowest_price
+FROM ids LEFT JOIN left_clean l ON left_id = l.id LEFT JOIN right_clean r ON right_id = r.id
+"""
+
+
+def _status(left: str) -> str:
+    lv, rv = _PARSE.format(p=left), _PARSE.format(p="right_price")
+    return (f"CASE WHEN {left} IS NULL OR right_price IS NULL THEN 'INSUFFICIENT DATA' WHEN {lv} > {rv} THEN 'LEFT_OVERPRICED' "
+            f"WHEN {lv} < {rv} THEN 'RIGHT_OVERPRICED' END")
+
+
+PRICE_LEAD_CHANGES_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS}, {_CHANGES},
+moves AS (
+  SELECT change_id, left_id, right_id, changed_at, r.price AS right_price,
+    CASE WHEN row_number() OVER w = 1 THEN l.price ELSE lag(CASE WHEN op_norm = 'upsert' THEN v.price END) OVER w END AS old_price,
+    CASE WHEN op_norm = 'upsert' THEN v.price END AS new_price
+  FROM valid v JOIN best ON v.id = left_id LEFT JOIN left_clean l ON left_id = l.id LEFT JOIN right_clean r ON right_id = r.id
+  WINDOW w AS (PARTITION BY v.id ORDER BY changed_at, change_id))
+SELECT change_id, left_id, right_id, changed_at, old_price, new_price, {_status('old_price')} AS old_status,
+  {_status('new_price')} AS new_status
+FROM moves WHERE {_status('old_price')} IS DISTINCT FROM {_status('new_price')}
+"""
+
 REFERENCE_SQL = {
+    "combined_catalog": COMBINED_CATALOG_SQL,
+    "price_lead_changes": PRICE_LEAD_CHANGES_SQL,
     "load_left_catalog": LOAD_LEFT_CATALOG_SQL,
     "load_right_catalog": LOAD_RIGHT_CATALOG_SQL,
     "conflicting_catalog_ids": CONFLICTING_CATALOG_IDS_SQL,
