@@ -599,22 +599,23 @@ def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def left_updates_stream(spark: SparkSession, root: str, files_per_batch: int = 1, store: str | None = None) -> DataFrame:
     """The change-feed merge run as a stream; returns the final stored catalog."""
-    from matchwright.streaming.catalog_stream import CatalogMerge, merge_feed_stream, read_feed
+    from matchwright.streaming.catalog_stream import CatalogMerge, read_feed, run_stream
 
     ctx = _ctx(spark, root, store)
-    feed = read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch)
-    return merge_feed_stream(feed, CatalogMerge(ctx.workspace, ctx.clean_left()))
+    merge = CatalogMerge(ctx.workspace, ctx.clean_left())
+    run_stream(read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch), merge)
+    return merge.catalog()
 
 
 def incremental_match_stream(spark: SparkSession, root: str, files_per_batch: int = 1, store: str | None = None) -> DataFrame:
     """Text matches kept current from the change feed; returns the final stored matches."""
-    from matchwright.streaming.catalog_stream import CatalogMerge, MatchMaintainer, match_feed_stream, read_feed
+    from matchwright.streaming.catalog_stream import CatalogMerge, read_feed, run_stream, text_matcher
 
     ctx = _ctx(spark, root, store)
-    feed = read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch)
-    merge = CatalogMerge(ctx.workspace, ctx.clean_left(), name="match_stream")
-    maintainer = MatchMaintainer(merge, ctx.text_side("R"), ctx.threshold(), rows_per_block=ctx.rows_per_block)
-    return match_feed_stream(feed, maintainer)
+    match = text_matcher(ctx.workspace, ctx.text_side("R"), ctx.threshold(), rows_per_block=ctx.rows_per_block)
+    merge = CatalogMerge(ctx.workspace, ctx.clean_left(), name="match_stream", match=match)
+    run_stream(read_feed(spark, f"{root.rstrip('/')}/left_updates.parquet", files_per_batch), merge)
+    return merge.matches()
 
 
 # -------------------------------------------------------------- clusters ---

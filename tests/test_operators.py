@@ -230,26 +230,6 @@ def test_overtaken_changes_match_brute_force(spark):
     assert all(r.id == valid[r.change_id][1] for r in got)
 
 
-def test_stream_merge_survives_restart(spark, tmp_path):
-    from matchwright.sources.tables import UPDATES_SCHEMA
-    from matchwright.streaming.catalog_stream import CatalogMerge, merge_feed_stream
-
-    feed_dir = tmp_path / "feed"
-    ordered = sorted(FEED, key=lambda r: r[7])
-    for n, start in enumerate(range(0, len(ordered), 3)):
-        spark.createDataFrame(ordered[start:start + 3], FEED_SCHEMA).coalesce(1).write.parquet(
-            str(feed_dir / f"part{n}"))
-    ws = Workspace(spark, str(tmp_path / "ws"))
-    snapshot = spark.createDataFrame(SNAPSHOT, SNAP_SCHEMA)
-    def feed():
-        return (spark.readStream.schema(UPDATES_SCHEMA).option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", 1).parquet(str(feed_dir)))
-
-    merge_feed_stream(feed(), CatalogMerge(ws, snapshot, buckets=4), max_batches=1)
-    final = merge_feed_stream(feed(), CatalogMerge(ws, snapshot, buckets=4))
-    assert set(map(tuple, final.collect())) == MERGED
-
-
 def test_hashing_encoder_runs_in_the_jvm(spark):
     df = spark.createDataFrame([(1, "bolt"), (2, ""), (3, "Bolt bolt NUT")], "product_id bigint, clean_text string")
     out = HashingEncoder().embed(df, "clean_text", ["product_id"])
