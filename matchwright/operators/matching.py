@@ -129,14 +129,16 @@ def top_k_bound(matches: DataFrame, k) -> DataFrame:
     return bound.select(k_col.alias("k"), "max_k", valid.alias("is_valid"))
 
 
-def mutual_best(matches: DataFrame, best_left_of_right: DataFrame) -> DataFrame:
-    """Matches whose left product is also the best left candidate of its right product.
+def mutual_best(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs at the threshold in which each product is the other's best partner, ties to the smallest id.
 
-    ``best_left_of_right`` has ``right_id, left_id`` (one row per right id),
-    so the result is one-to-one.
+    ``pairs`` must hold the best pair of every product on either side. No
+    product occurs twice in the result.
     """
-    return matches.join(best_left_of_right.select("left_id", "right_id"), ["left_id", "right_id"],
-                        "left_semi")
+    place = lambda own, other: F.row_number().over(rank_window(own, other))
+    best = pairs.withColumns({"_left": place("left_id", "right_id"), "_right": place("right_id", "left_id")})
+    return best.where((F.col("_left") == 1) & (F.col("_right") == 1) & (F.col("similarity") >= threshold)).select(
+        "left_id", "right_id", "similarity")
 
 
 def contested_right_products(matches: DataFrame) -> DataFrame:
@@ -148,17 +150,11 @@ def contested_right_products(matches: DataFrame) -> DataFrame:
     )
 
 
-def tied_best(candidates: DataFrame) -> DataFrame:
+def tied_best(best: DataFrame) -> DataFrame:
     """Left products whose best score is reached by two or more right products.
 
-    ``candidates`` must include every right product that ties the best score
-    of its left product (all pairs, or a top list kept with ties).
+    ``best`` has each left product's best right product, the smallest id among equals, and how many are ``tied``.
     """
-    best = candidates.groupBy("left_id").agg(F.max("similarity").alias("best_similarity"))
-    at_best = candidates.join(best, "left_id").where(F.col("similarity") == F.col("best_similarity"))
-    return (
-        at_best.groupBy("left_id", "best_similarity")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("tied_right"), F.min("right_id").alias("chosen_right_id"))
-        .where(F.col("tied_right") >= 2)
-        .select("left_id", "best_similarity", "tied_right", "chosen_right_id")
-    )
+    return best.where(F.col("tied") >= 2).select(
+        "left_id", F.col("similarity").alias("best_similarity"), F.col("tied").alias("tied_right"),
+        F.col("right_id").alias("chosen_right_id"))

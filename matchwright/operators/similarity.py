@@ -5,7 +5,7 @@ cross join would ship N x M rows through the shuffle and evaluate the cosine
 row by row outside whole-stage codegen. Instead each side is hashed into
 blocks of at most ``rows_per_block`` vectors, each left block meets each
 right block in exactly one cell of a ``cogroup``, and the cell multiplies the
-two matrices with NumPy over Arrow batches. A cell emits only what the caller
+two matrices with NumPy, some rows of the left block at a time. A cell emits only what the caller
 needs, such as its local top-k per left row or the pairs above a threshold,
 so N x M rows are never stored unless all pairs are asked for.
 
@@ -27,6 +27,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,11 @@ PAIR_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_ROWS_PER_BLOCK = 2048
+TIES_SCHEMA = T.StructType([*PAIR_SCHEMA.fields, T.StructField("tied", T.LongType())])
+
+DEFAULT_ROWS_PER_BLOCK = 16384
+#: Scores that a cell holds at a time.
+SCORES_AT_ONCE = 1 << 22
 
 
 def _matrix(table: pa.Table, column: str = "embedding") -> np.ndarray:
@@ -47,7 +52,7 @@ def _matrix(table: pa.Table, column: str = "embedding") -> np.ndarray:
     n = len(values)
     if n == 0:
         return np.zeros((0, 0))
-    lengths = pa.compute.list_value_length(values).to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(values).to_numpy(zero_copy_only=False)
     if lengths.min() != lengths.max():
         raise ValueError("vectors of unequal length cannot be scored together")
     flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -123,56 +128,72 @@ def _rank_rows(sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return rows[keep], cols[keep], vals[keep]
 
 
+def _best_columns(sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with a finite score, and for each the first column that holds its highest."""
+    filled = np.where(np.isfinite(sims), sims, -np.inf)
+    cols = filled.argmax(axis=1)
+    rows = np.flatnonzero(filled[np.arange(len(filled)), cols] > -np.inf)
+    return rows, cols[rows]
+
+
+def _select(sims: np.ndarray, mode: str, k: int, threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the scores that ``mode`` asks for."""
+    if mode == "top":
+        if threshold is not None:
+            sims[~(sims >= threshold)] = np.nan
+        return _best_columns(sims) if k == 1 else _rank_rows(sims, k)[:2]
+    if mode == "ties":
+        return _best_columns(sims)
+    if mode == "both":
+        rows, cols = _best_columns(sims)
+        other_cols, other_rows = _best_columns(sims.T)
+        chosen = np.unique(np.r_[rows, other_rows] * sims.shape[1] + np.r_[cols, other_cols])
+        return np.divmod(chosen, sims.shape[1])
+    return np.nonzero(np.isfinite(sims) if mode == "all" else sims >= threshold)
+
+
 def _cell_function(mode: str, k: int, threshold: float | None, exclude_same_id: bool):
-    empty = pa.table(
-        {
-            "left_id": pa.array([], pa.int64()),
-            "right_id": pa.array([], pa.int64()),
-            "similarity": pa.array([], pa.float64()),
-        }
-    )
+    schema = pa.schema([("left_id", pa.int64()), ("right_id", pa.int64()), ("similarity", pa.float64())])
+    if mode == "ties":
+        schema = schema.append(pa.field("tied", pa.int64()))
 
     def cell(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
-            return empty
-        right = right.sort_by("product_id")
-        lid = left.column("product_id").to_numpy()
-        rid = right.column("product_id").to_numpy()
-        sims = cosine_matrix(_matrix(left), _matrix(right))
-        if exclude_same_id:
-            pos = np.searchsorted(rid, lid)
-            hit = (pos < len(rid)) & (rid[np.minimum(pos, len(rid) - 1)] == lid)
-            sims[np.nonzero(hit)[0], pos[hit]] = np.nan
-        if mode == "top":
-            if threshold is not None:
-                sims[~(sims >= threshold)] = np.nan
-            rows, cols, vals = _rank_rows(sims, k)
-        elif mode == "ties":
-            filled = np.where(np.isfinite(sims), sims, -np.inf)
-            row_max = filled.max(axis=1)
-            rows, cols = np.nonzero(np.isfinite(sims) & (filled == row_max[:, None]))
-            vals = sims[rows, cols]
-        else:
-            keep = np.isfinite(sims)
-            if mode == "above":
-                keep &= sims >= threshold
-            rows, cols = np.nonzero(keep)
-            vals = sims[rows, cols]
-        return pa.table(
-            {
-                "left_id": pa.array(lid[rows], pa.int64()),
-                "right_id": pa.array(rid[cols], pa.int64()),
-                "similarity": pa.array(vals, pa.float64()),
-            }
-        )
+            return schema.empty_table()
+        left, right = left.sort_by("product_id"), right.sort_by("product_id")
+        left_ids, rid = left.column("product_id").to_numpy(), right.column("product_id").to_numpy()
+        left_vectors, right_vectors = _matrix(left), _matrix(right)
+        step = max(1, SCORES_AT_ONCE // len(rid))
+        parts = []
+        for start in range(0, len(left_ids), step):
+            lid = left_ids[start:start + step]
+            sims = cosine_matrix(left_vectors[start:start + step], right_vectors)
+            if exclude_same_id:
+                pos = np.searchsorted(rid, lid)
+                hit = (pos < len(rid)) & (rid[np.minimum(pos, len(rid) - 1)] == lid)
+                sims[np.nonzero(hit)[0], pos[hit]] = np.nan
+            rows, cols = _select(sims, mode, k, threshold)
+            found = [lid[rows], rid[cols], sims[rows, cols]]
+            if mode == "ties":
+                found.append((sims[rows] == found[2][:, None]).sum(axis=1))
+            parts.append(pa.table(found, schema=schema))
+        return pa.concat_tables(parts)
 
     return cell
 
 
 def _grid_partitions(spark, cells: int) -> int:
+    """Partitions for a grid: enough for all slots, and no more than some 16 cells in each of a large grid."""
     slots = max(spark.sparkContext.defaultParallelism, 1)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cells, max(slots * 4, shuffle)))
+    return max(1, min(cells, max(slots * 4, shuffle, cells // 16)))
+
+
+def _grid_blocks(spark, n_left: int, n_right: int, rows_per_block: int) -> tuple[int, int]:
+    """Blocks per side; a small grid has its left side cut finer, to give every slot some cells."""
+    right_blocks = math.ceil(n_right / rows_per_block)
+    wanted = math.ceil(3 * max(spark.sparkContext.defaultParallelism, 1) / right_blocks)
+    return max(math.ceil(n_left / rows_per_block), min(wanted, math.ceil(n_left / 256))), right_blocks
 
 
 def score_grid(left: DataFrame, right: DataFrame, mode: str = "top", k: int = 1,
@@ -184,31 +205,33 @@ def score_grid(left: DataFrame, right: DataFrame, mode: str = "top", k: int = 1,
     one row per product. ``mode`` is ``"top"`` (each cell's k best right
     products per left product, by similarity then smallest right id, and
     only those ``>= threshold`` when given), ``"above"`` (every pair with
-    similarity ``>= threshold``), ``"ties"`` (each cell's right products at
-    the row's best score) or ``"all"`` (every pair). Zero vectors give
-    no pairs. The result is ``left_id, right_id, similarity``; in ``"top"``
-    mode it still holds one candidate list per cell, merged by
-    :func:`top_k_candidates`.
+    similarity ``>= threshold``), ``"ties"`` (each cell's best right product
+    per left product, with the number of those that reach its score as
+    ``tied``), ``"both"`` (each cell's best pair of every left and of every
+    right product) or ``"all"`` (every pair). Zero vectors give no pairs. The
+    result is ``left_id, right_id, similarity``; modes that pick the best still
+    hold the choice of each cell, to be merged by the caller.
 
     The two row counts are computed once to size the grid, so callers pass
     stored or persisted inputs.
     """
-    if mode not in ("top", "above", "all", "ties"):
+    if mode not in ("top", "above", "all", "ties", "both"):
         raise ValueError(f"unknown scoring mode {mode!r}")
     if mode == "above" and threshold is None:
         raise ValueError("mode 'above' needs a threshold")
     left, right = left.select("product_id", "embedding"), right.select("product_id", "embedding")
-    return grid_cells(left, right, _cell_function(mode, k, threshold, exclude_same_id), rows_per_block)
+    return grid_cells(left, right, _cell_function(mode, k, threshold, exclude_same_id), rows_per_block,
+                      TIES_SCHEMA if mode == "ties" else PAIR_SCHEMA)
 
 
-def grid_cells(left: DataFrame, right: DataFrame, cell, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Apply ``cell(left block, right block)``, which returns scored pairs, to every pair of blocks of two keyed tables."""
+def grid_cells(left: DataFrame, right: DataFrame, cell, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               schema: T.StructType = PAIR_SCHEMA) -> DataFrame:
+    """Apply ``cell(left block, right block)``, which returns rows of ``schema``, to every pair of blocks of two keyed tables."""
     spark = left.sparkSession
     n_left, n_right = left.count(), right.count()
     if n_left == 0 or n_right == 0:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    left_blocks = max(1, math.ceil(n_left / rows_per_block))
-    right_blocks = max(1, math.ceil(n_right / rows_per_block))
+        return spark.createDataFrame([], schema)
+    left_blocks, right_blocks = _grid_blocks(spark, n_left, n_right, rows_per_block)
     parts = _grid_partitions(spark, left_blocks * right_blocks)
 
     def replicate(df: DataFrame, own: int, other: int, own_name: str, other_name: str) -> DataFrame:
@@ -220,7 +243,7 @@ def grid_cells(left: DataFrame, right: DataFrame, cell, rows_per_block: int = DE
 
     left_rep = replicate(left, left_blocks, right_blocks, "lb", "rb")
     right_rep = replicate(right, right_blocks, left_blocks, "rb", "lb")
-    return left_rep.groupBy("lb", "rb").cogroup(right_rep.groupBy("lb", "rb")).applyInArrow(cell, PAIR_SCHEMA)
+    return left_rep.groupBy("lb", "rb").cogroup(right_rep.groupBy("lb", "rb")).applyInArrow(cell, schema)
 
 
 def rank_window(partition: str = "left_id", order_id: str = "right_id") -> Window:
@@ -257,13 +280,16 @@ def pairs_at_or_above(left: DataFrame, right: DataFrame, threshold: float,
 
 def best_with_ties(left: DataFrame, right: DataFrame,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Every right product reaching each left product's best score.
+    """Each left product's best right product (``left_id, right_id, similarity``), with the number that tie for it as ``tied``."""
+    cells = score_grid(left, right, "ties", rows_per_block=rows_per_block).repartition("left_id")
+    scores = cells.groupBy("left_id", "similarity").agg(F.sum("tied").alias("tied"), F.min("right_id").alias("right_id"))
+    best = scores.groupBy("left_id").agg(F.max(F.struct("similarity", "right_id", "tied")).alias("best"))
+    return best.select("left_id", "best.right_id", "best.similarity", "best.tied")
 
-    Each cell keeps the pairs at its local row maximum; pairs below the
-    global maximum of their left product are removed by :func:`matchwright.
-    operators.matching.tied_best`, which groups by left id.
-    """
-    return score_grid(left, right, "ties", rows_per_block=rows_per_block)
+
+def best_of_both_sides(left: DataFrame, right: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Pairs among which every left and every right product finds its best partner, from one scoring pass."""
+    return score_grid(left, right, "both", rows_per_block=rows_per_block)
 
 
 def score_grid_grouped(left: DataFrame, right: DataFrame, group_cols: list[str], mode: str = "top", k: int = 1,

@@ -170,12 +170,23 @@ class MatchContext:
 
     # scoring ----------------------------------------------------------------
     def candidates(self, model_id: int = 7, k: int = 1) -> DataFrame:
-        """Stored per-left top-k candidates (no threshold) for one model."""
-        return self._stage(
-            f"candidates_m{model_id}_k{k}",
-            lambda: similarity.top_k_candidates(self.side(model_id, "L"), self.side(model_id, "R"), k,
-                                                rows_per_block=self.rows_per_block),
-        )
+        """Stored per-left top-k candidates (no threshold) for one model, from the stored scores if there are any."""
+
+        def build():
+            if self.lasting and self.workspace.exists(self._scores(model_id)):
+                return matching.top_k_from_candidates(self.workspace.read(self._scores(model_id)), k)
+            return similarity.top_k_candidates(self.side(model_id, "L"), self.side(model_id, "R"), k,
+                                               rows_per_block=self.rows_per_block)
+
+        return self._stage(f"candidates_m{model_id}_k{k}", build)
+
+    def _scores(self, model_id: int) -> str:
+        return f"{self._prefix}similarity_scores_m{model_id}"
+
+    def rescore(self, model_id: int = 7) -> DataFrame:
+        """Replace the stored score table of all pairs."""
+        scores = similarity.all_pair_scores(self.side(model_id, "L"), self.side(model_id, "R"), self.rows_per_block)
+        return self.workspace.write(scores, self._scores(model_id))
 
     def best(self, model_id: int = 7, threshold: float | None = None) -> DataFrame:
         """The matches: each left product's best candidate at the threshold."""
@@ -187,14 +198,12 @@ class MatchContext:
         t = self.threshold() if threshold is None else threshold
         return matching.grade_matches(self.best(model_id, t), t)
 
-    def best_left_of_right(self, model_id: int = 7) -> DataFrame:
-        """For each right product, its best left candidate (ties to the smallest left id)."""
-        flipped = self._stage(
-            f"right_candidates_m{model_id}_k1",
-            lambda: similarity.top_k_candidates(self.side(model_id, "R"), self.side(model_id, "L"), 1,
-                                                rows_per_block=self.rows_per_block),
+    def best_pairs(self, model_id: int = 7) -> DataFrame:
+        """Stored pairs that include the best one of every left and every right product."""
+        return self._stage(
+            f"best_pairs_m{model_id}",
+            lambda: similarity.best_of_both_sides(self.side(model_id, "L"), self.side(model_id, "R"), self.rows_per_block),
         )
-        return flipped.select(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"), "similarity")
 
     # text scoring -----------------------------------------------------------
     def text_side(self, side: str, catalog: DataFrame | None = None, encoder=None) -> DataFrame:

@@ -142,12 +142,9 @@ def pair_scores(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -
     return similarity.all_pair_scores(ctx.side(model_id, "L"), ctx.side(model_id, "R"), ctx.rows_per_block)
 
 
-def rescore_pairs(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+def rescore_pairs(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, store: str | None = None) -> DataFrame:
     """The stored score table of all pairs, replaced whole, in similarity order."""
-    ctx = _ctx(spark, root)
-    scores = pair_scores(spark, root, model_id).orderBy(F.desc("similarity"), "left_id", "right_id")
-    stored = ctx.workspace.write(scores, f"similarity_scores_m{model_id}")
-    return stored.orderBy(F.desc("similarity"), "left_id", "right_id")
+    return _ctx(spark, root, store).rescore(model_id).orderBy(F.desc("similarity"), "left_id", "right_id")
 
 
 def pairs_above_threshold(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
@@ -234,7 +231,7 @@ def set_top_k(spark: SparkSession, root: str, k=5, store: str | None = None) ->
 def mutual_best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Matches whose left product is also its right product's best left candidate."""
     ctx = _ctx(spark, root)
-    return matching.mutual_best(ctx.best(model_id), ctx.best_left_of_right(model_id))
+    return matching.mutual_best(ctx.best_pairs(model_id), ctx.threshold())
 
 
 def right_self_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -422,7 +419,7 @@ def truth_pair_scores(spark: SparkSession, root: str, model_id: int = DEFAULT_MO
     from matchwright.operators.ranking import truth_pair_ranks
 
     ctx = _ctx(spark, root)
-    return truth_pair_ranks(ctx.truth(), ctx.side(model_id, "L"), ctx.side(model_id, "R"), ctx.rows_per_block)
+    return truth_pair_ranks(ctx.truth(), ctx.side(model_id, "L"), ctx.side(model_id, "R"), ctx.rows_per_block, ctx.workspace)
 
 
 # ---------------------------------------------------------------- pricing ---
@@ -518,8 +515,7 @@ def text_best_matches(spark: SparkSession, root: str, threshold=None) -> DataFra
 def tied_best_matches(spark: SparkSession, root: str) -> DataFrame:
     """Left products whose best text similarity is shared by several right products."""
     ctx = _ctx(spark, root)
-    ties = similarity.best_with_ties(ctx.text_side("L"), ctx.text_side("R"), ctx.rows_per_block)
-    return matching.tied_best(ties)
+    return matching.tied_best(similarity.best_with_ties(ctx.text_side("L"), ctx.text_side("R"), ctx.rows_per_block))
 
 
 def match_catalogs(spark: SparkSession, root: str) -> DataFrame:
@@ -625,11 +621,12 @@ def match_clusters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL
     from matchwright.operators import clusters, components
 
     ctx = _ctx(spark, root)
-    t = ctx.threshold()
-    left_to_right = ctx.best(model_id, t).select("left_id", "right_id")
-    right_to_left = ctx.best_left_of_right(model_id).where(F.col("similarity") >= F.lit(t)).select("left_id", "right_id")
-    edges = clusters.pair_edges(left_to_right.unionByName(right_to_left))
-    labels = components.connected_components(edges, ctx.workspace, "match_clusters")
+    pairs = ctx.best_pairs(model_id)
+    best = pairs.withColumns({"of_left": F.row_number().over(similarity.rank_window()),
+                              "of_right": F.row_number().over(similarity.rank_window("right_id", "left_id"))})
+    linked = best.where(((F.col("of_left") == 1) | (F.col("of_right") == 1)) & (F.col("similarity") >= ctx.threshold()))
+    labels = components.connected_components(clusters.pair_edges(linked.select("left_id", "right_id")), ctx.workspace,
+                                             "match_clusters")
     return clusters.cluster_rows(labels).select("side", "product_id", "cluster_id", "cluster_size")
 
 
