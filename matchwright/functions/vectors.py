@@ -41,10 +41,6 @@ def vector_status(embedding: str | Column, dimension: str | Column) -> Column:
     )
 
 
-def is_zero_vector(embedding: str | Column) -> Column:
-    return F.forall(_col(embedding), lambda x: x == 0)
-
-
 def half_up_ratio(n: str | Column, d: str | Column) -> Column:
     """``n / d`` rounded half up to 4 places from integer counts; NULL when d = 0.
 

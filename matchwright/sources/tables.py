@@ -182,8 +182,3 @@ def quarantine_rows(raw: DataFrame, conflicts: DataFrame, key: str = "id") -> Da
     return raw.join(conflicts.select(key), key, "left_semi").withColumn(
         "reason", F.lit("key_conflict")
     )
-
-
-def distinct_pairs(pairs: DataFrame, left: str = "left_id", right: str = "right_id") -> DataFrame:
-    """Labelled or predicted pairs with repeats removed (map-side combined)."""
-    return pairs.select(left, right).distinct()

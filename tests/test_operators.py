@@ -133,6 +133,27 @@ def test_kernel_equals_brute_force(spark):
             assert got[key][0] == rid and math.isclose(got[key][1], sim, rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("block", [7, 1000])
+def test_ties_and_mutual_best_equal_brute_force(spark, block):
+    rng = np.random.default_rng(5)
+    left, right = rng.integers(-1, 2, size=(30, 4)), rng.integers(-1, 2, size=(25, 4))  # small integers: many exact ties
+    scores = {(i, 100 + j): float(a @ b) / (math.sqrt(a @ a) * math.sqrt(b @ b))
+              for i, a in enumerate(left) for j, b in enumerate(right) if a.any() and b.any()}
+    lf = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(left)], VEC)
+    rf = spark.createDataFrame([(100 + j, v.astype(float).tolist()) for j, v in enumerate(right)], VEC)
+    best_right, best_left, tied = {}, {}, {}
+    for (i, j), s in sorted(scores.items()):
+        best_right[i] = max(best_right.get(i, (-2, 0)), (s, -j))
+        best_left[j] = max(best_left.get(j, (-2, 0)), (s, -i))
+    for (i, _), s in scores.items():
+        tied[i] = tied.get(i, 0) + (s == best_right[i][0])
+    ties = similarity.best_with_ties(lf, rf, rows_per_block=block).collect()
+    assert {r.left_id: (r.right_id, r.tied) for r in ties} == {i: (-j, tied[i]) for i, (_, j) in best_right.items()}
+    mutual = matching.mutual_best(similarity.best_of_both_sides(lf, rf, rows_per_block=block), 0.5).collect()
+    assert {(r.left_id, r.right_id) for r in mutual} == {
+        (i, -j) for i, (s, j) in best_right.items() if s >= 0.5 and best_left[-j][1] == -i}
+
+
 def test_canonical_text_cases(spark):
     rows = [("Desk Lamp", "LED", "Acme"), ("Desk Lamp", None, "Acme"), (" Fan ", None, None), (None, None, None)]
     df = spark.createDataFrame(rows, "name string, description string, manufacturer string")
