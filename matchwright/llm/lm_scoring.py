@@ -90,11 +90,11 @@ def automaton_scores(group: TokenizedGroup, totals: np.ndarray, types: int, toke
 
     A word pair has probability ``w * pair / first + (1 - w) * P(word)`` for a
     first word that the corpus holds, and ``P(word)`` otherwise. ``P`` is the
-    word's count, or the number of distinct words plus one for any unknown word,
-    over the sum of all these.
+    word's count plus a half over the sum of these for all known words and one
+    unknown, so no unknown word is as likely as a known one.
     """
     single, double = totals[:group.words], totals[group.words:]
-    root = np.where(single > 0, single, types + 1) / (tokens + types + 1)
+    root = (single + 0.5) / (tokens + 0.5 * (types + 1))
     held = double > 0
     first, second = group.pairs[held] >> 32, group.pairs[held] & 0xFFFFFFFF
     weight = np.log10(bigram_weight * double[held] / single[first] + (1 - bigram_weight) * root[second])

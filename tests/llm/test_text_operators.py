@@ -69,13 +69,21 @@ def test_automaton_scores_equal_the_formula_in_any_grouping(docs, empty):
     total, types = sum(single.values()), len(single)
     expected = 0.0
     for first, second in zip(["\n", *tokens(ROWS[1][1])], tokens(ROWS[1][1])):
-        alone = (single[second] or types + 1) / (total + types + 1)
+        alone = (single[second] + 0.5) / (total + 0.5 * (types + 1))
         expected += np.log10(0.3 * double[first, second] / single[first] + 0.7 * alone if single[first] else alone)
     got = [r for r in whole if r.doc_id == 2 and r.n_known == 7]
     assert len(got) == 2 and got[0].score == pytest.approx(expected) and got[0].train_tokens == total
     assert lm_scoring.score_texts(empty.withColumn("trained", F.lit(True)), "trained").count() == 0
 
 
+def test_unknown_words_are_less_likely_than_any_known_one(spark):
+    # Made-up texts; the model learns from the first two.
+    rows = [(1, "the cat sat on the mat", True), (2, "a dog ran", True), (3, "mat dog cat", False), (4, "xq zv kj", False)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, trained boolean")
+    got = {r.doc_id: r for r in lm_scoring.score_texts(table, "trained").collect()}
+    assert got[4].n_known == 1 and got[4].score < got[3].score
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
