@@ -10,7 +10,8 @@ it is the main text.
 
 Two priors enter the ratios. Paths through elements that HTML or common class
 names set aside for other purposes (navigation, adverts, forms, comments...) score
-nothing, and paths within the article share the article's best ratios, so that
+nothing, unless such an element wraps the article or most of the text, as a form
+or a "has-sidebar" may. Paths within the article share the article's best ratios, so that
 headings, lists and short paragraphs stay with it. The article is what the page
 marks as such, or else the element that directly holds the best path's text.
 """
@@ -49,6 +50,8 @@ ASIDE_NAMES = frozenset(
     "footer form login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: The part of the text above which an element is not set aside: if words in its names or a form hint at it, and if it is called so outright.
+MOST = {1: 0.5, 2: 0.9}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 #: Smoothing weights of a path and its neighbours on either side in page order.
 KERNEL = np.array([0.25, 0.5, 0.25])
@@ -56,19 +59,60 @@ KERNEL = np.array([0.25, 0.5, 0.25])
 THRESHOLD = 0.1
 
 
-def text_nodes(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, int, str]]:
+def aside_hint(name: str, attributes: str, names: set[str], in_article: bool) -> int:
+    """2 for an element that is called something to set aside, 1 for one with a mere hint at it, else 0."""
+    if name in ("html", "body"):
+        return 0
+    called = {word for m in NAMED.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().split()}
+    if name in ASIDE_TAGS and name != "form" or name not in ARTICLE_TAGS and called & ASIDE_NAMES - {"form"}:
+        return 2
+    return int(name == "form" or bool(names & ASIDE_NAMES) or not in_article and ("header" in names or name == "header"))
+
+
+def set_aside(parents: list[int], hints: list[int], marked: list[int], lengths: list[int]) -> list[bool]:
+    """Whether each element, or one around it, is set aside. Parents come before their children, the page itself first.
+
+    The page's article is the longest element marked as one, preferably without a
+    hint, if it has half as much text as lies outside all hints or more.
+    """
+    hinted, whole = [False] * len(parents), lengths.copy()
+    for i in range(1, len(parents)):
+        hinted[i] = hinted[parents[i]] or hints[i] > 0
+    if not any(hinted):
+        return hinted
+    for i in range(len(parents) - 1, 0, -1):
+        whole[parents[i]] += whole[i]
+    outside = sum(n for n, h in zip(lengths, hinted) if not h)
+    article = max((i for i in marked if whole[i] and 2 * whole[i] >= outside), key=lambda i: (not hints[i], whole[i]), default=0)
+    around, i = {article}, article
+    while i:
+        i = parents[i]
+        around.add(i)
+    aside, within = [False] * len(parents), [article == 0] * len(parents)
+    for i in range(1, len(parents)):
+        within[i] = within[parents[i]] or i == article
+        text = whole[article if within[i] else 0]
+        aside[i] = aside[parents[i]] or hints[i] > 0 and i not in around and whole[i] <= MOST[hints[i]] * text
+    return aside
+
+
+def text_nodes(page: str) -> list[tuple[tuple[str, ...], bool, bool, int, str]]:
     """Pieces of text as (path, set aside, within an article, number of the block, text), in page order."""
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, int, bool]] = []
+    parents, hints, marked, lengths = [0], [0], [], [0]
+    pieces = []
     block = at = 0
 
     def piece(stop: int):
         raw = page[at:stop]
         if raw:
-            aside, article = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            yield tuple(s[0] for s in stack), aside, article, block, html.unescape(raw)
+            element, article = stack[-1][1:] if stack else (0, False)
+            text = html.unescape(raw)
+            lengths[element] += len(text.strip())
+            pieces.append((tuple(s[0] for s in stack), element, article, block, text))
 
     for tag in MARKUP.finditer(page):
-        yield from piece(tag.start())
+        piece(tag.start())
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -90,25 +134,31 @@ def text_nodes(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, int, st
             if open_names[depth] in LIST_BOUNDS:
                 break
         names = {part for m in NAMED.finditer(tag[4]) for part in NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())}
-        _, aside, article = stack[-1] if stack else ("", False, False)
+        _, parent, article = stack[-1] if stack else ("", 0, False)
+        if name in ARTICLE_TAGS or "main" in names and not names & ASIDE_NAMES:
+            marked.append(len(parents))
         article = article or name in ARTICLE_TAGS or "main" in names
-        aside = aside or name in ASIDE_TAGS or bool(names & ASIDE_NAMES) or not article and ("header" in names or name == "header")
-        stack.append((".".join([name, *sorted(names)]), aside, article))
-    yield from piece(len(page))
+        stack.append((".".join([name, *sorted(names)]), len(parents), article))
+        parents.append(parent)
+        hints.append(aside_hint(name, tag[4], names, article))
+        lengths.append(0)
+    piece(len(page))
+    aside = set_aside(parents, hints, marked, lengths)
+    return [(path, aside[element], article, block, text) for path, element, article, block, text in pieces]
 
 
 def main_text(page: str) -> str:
     """The page's main text with white space runs as one space; empty for a page without any."""
     nodes = [n for n in text_nodes(page) if n[4]]
-    paths: dict[tuple[str, ...], int] = {}
-    for path, *_ in nodes:
-        paths.setdefault(path, len(paths))
+    paths: dict[tuple[tuple[str, ...], bool], int] = {}  # of two like elements one may be set aside
+    for path, aside, *_ in nodes:
+        paths.setdefault((path, aside), len(paths))
     if not paths:
         return ""
     figures = np.zeros((len(paths), 3))
     usable, shared = np.ones(len(paths), bool), np.zeros(len(paths), bool)
     for path, aside, article, _, text in nodes:
-        row, length = paths[path], len(text.strip())
+        row, length = paths[path, aside], len(text.strip())
         figures[row] += length, len(PUNCTUATION.findall(text)), length > 0
         usable[row], shared[row] = not aside, article
     ratios = figures[:, :2] / np.maximum(figures[:, 2:], 1)
@@ -116,18 +166,18 @@ def main_text(page: str) -> str:
     ratios[~usable] = 0
     smooth = np.stack([np.convolve(np.pad(r, 1), KERNEL, "valid") for r in ratios.T], axis=1)
     if not (shared & usable).any():
-        best = list(paths)[int((smooth.prod(1) * usable).argmax())]
+        best, _ = list(paths)[int((smooth.prod(1) * usable).argmax())]
         holder = best[:next((i for i, tag in enumerate(best) if tag.partition(".")[0] == "p"), len(best) - 1)]
         if holder and holder[-1] not in ("html", "body"):
-            shared = np.array([path[:len(holder)] == holder for path in paths])
+            shared = np.array([path[:len(holder)] == holder for path, _ in paths])
     within = shared & usable
     if within.any():
         smooth[within] = np.maximum(smooth[within], ratios[within].max(0))
     fused = smooth.prod(1) * usable
     content = usable & (fused >= THRESHOLD * fused.max()) & (fused > 0)
     parts, last = [], None
-    for path, _, _, block, text in nodes:
-        if content[paths[path]]:
+    for path, aside, _, block, text in nodes:
+        if content[paths[path, aside]]:
             parts += [" ", text] if last not in (None, block) else [text]
             last = block
     return " ".join("".join(parts).split())

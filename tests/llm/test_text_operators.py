@@ -174,6 +174,22 @@ def test_main_text(spark):
     assert got == {1: f"Head {prose} A bold end.", 2: f"Head {prose} item", 3: "", 4: "", 5: "plain text", 6: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><body class='has-sidebar'>{}</body></html>",
+    "<html class=no-sidebar><body class='single comments-open'>{}</body></html>",
+    "<body><form id=form1 action='/'><div class=menu><a>Home</a></div>{}</form></body>",
+    "<body><form>{}</form><form><p>Find a page, a shop.</p></form></body>",
+    "<body><div class='page with-sidebar'><article>{}</article><div class=sidebar>Buy this, now.</div></div></body>",
+    "<body><main class='has-sidebar'>{}</main><footer>us</footer></body>",
+    "<head><title>x</title><body>{}",
+    "<body><article>{}</article><div id=comments>" + "<p>I disagree, totally, with all of this.</p>" * 9 + "</div></body>",
+    "<body><div class=story>{}</div><aside><article><p>Another story, in short.</p></article></aside></body>",
+])
+def test_wrappers_keep_their_article(page):
+    prose = "Some prose, with commas. It runs on for a while; then it ends."
+    assert html_extraction.main_text(page.format(f"<p>{prose}</p><p>{prose}</p>")) == f"{prose} {prose}"
+
+
 def test_toxicity_ignores_swapped_groups(spark, docs, empty):
     rnd = random.Random(8)
     plain = "some people went there today with their friends and then came home".split()
