@@ -15,13 +15,15 @@ batch).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, rank_window, score_grid_grouped
+from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, rank_window, score_grid_grouped, top_k_candidates
 
 
 def hyperplanes(dim: int, tables: int, bits: int, seed: int = 17) -> np.ndarray:
@@ -64,10 +66,34 @@ def approximate_top_k(left: DataFrame, right: DataFrame, k: int, tables: int = 1
     return ranked.where(F.col("rank") <= F.lit(k))
 
 
-def approximate_best(left: DataFrame, right: DataFrame, threshold: float, tables: int = 20, bits: int = 6,
+def tables_needed(similarity: float, bits: int, recall: float = 0.98, least: int = 20) -> float:
+    """How many tables find a pair of this similarity with a chance of ``recall``; infinite for opposite vectors.
+
+    The default leaves room for chance where 95% of all pairs are to be found.
+    """
+    missed = 1 - (1 - math.acos(max(-1.0, min(1.0, similarity))) / math.pi) ** bits
+    if missed in (0, 1):
+        return math.inf if missed else least
+    return max(least, math.ceil(math.log(1 - recall) / math.log(missed)))
+
+
+def approximate_best_candidates(left: DataFrame, right: DataFrame, threshold: float, bits: int = 6,
+                                min_similarity: float | None = None, seed: int = 17,
+                                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Best found candidate per left product, from as many tables as pairs at the threshold need.
+
+    Where the tables would score as many pairs as there are, every pair is scored once instead.
+    """
+    tables = tables_needed(threshold, bits)
+    if tables >= 1 << bits:
+        return top_k_candidates(left, right, 1, min_similarity, rows_per_block=rows_per_block)
+    return approximate_top_k(left, right, 1, tables, bits, min_similarity, seed, rows_per_block)
+
+
+def approximate_best(left: DataFrame, right: DataFrame, threshold: float, bits: int = 6,
                      seed: int = 17, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Best found candidate per left product, kept when its exact cosine reaches the threshold."""
-    top = approximate_top_k(left, right, 1, tables, bits, threshold, seed, rows_per_block)
+    top = approximate_best_candidates(left, right, threshold, bits, threshold, seed, rows_per_block)
     return top.where(F.col("similarity") >= F.lit(threshold)).select("left_id", "right_id", "similarity")
 
 

@@ -700,7 +700,7 @@ def approximate_recall_report(spark: SparkSession, root: str, model_id: int = DE
     """Measured recall of the approximate searches against exact scoring, per similarity band.
 
     ``best``: left products whose best score the approximate best search
-    (20 tables of 6 bits) also found; ``top_k``: exact top-k pairs that the
+    at the stored threshold also found; ``top_k``: exact top-k pairs that the
     approximate top-k search (16 tables of 4 bits) returned.
     """
     from matchwright.operators import approximate
@@ -709,7 +709,7 @@ def approximate_recall_report(spark: SparkSession, root: str, model_id: int = DE
     k = ctx.top_k() if k is None else matching.clamp_k(k)
     left, right = ctx.side(model_id, "L"), ctx.side(model_id, "R")
     found_best = ctx.workspace.write(
-        approximate.approximate_top_k(left, right, 1, tables=20, bits=6, rows_per_block=ctx.rows_per_block),
+        approximate.approximate_best_candidates(left, right, ctx.threshold(), rows_per_block=ctx.rows_per_block),
         "approximate_best_candidates",
     )
     found_k = ctx.workspace.write(
