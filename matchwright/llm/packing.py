@@ -38,7 +38,8 @@ class WordTokenizer:
     word is tokenized once and the ids of a text are those of its words in turn.
     If the tokenizer also ignores case and marks the ends of words, full stops and
     commas after a word are looked up apart from it, and words of ASCII letters go
-    to a copy without the steps that cannot change them, many in one line.
+    to a copy without the steps that cannot change them, many in one line. Special
+    strings do count by case, so a word that holds one in any case stays as it is.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -49,6 +50,7 @@ class WordTokenizer:
         settings = json.loads(tokenizer_json)
         suffix, vocabulary = settings["model"].get("end_of_word_suffix"), settings["model"]["vocab"]
         self.ignores_case = bool(suffix) and '"Lowercase"' in json.dumps(settings.get("normalizer"))
+        self.special = [token["content"].encode().lower() for token in settings.get("added_tokens") or []]
         if self.ignores_case:
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
@@ -57,7 +59,13 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def words(self, text: bytes) -> list[bytes]:
-        return (text.lower() if self.ignores_case else text).split()
+        if not self.ignores_case:
+            return text.split()
+        lower = text.lower()
+        special = [s for s in self.special if s in lower]
+        if not special:
+            return lower.split()
+        return [own if any(s in word for s in special) else word for own, word in zip(text.split(), lower.split())]
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Tokenize the words of ``texts`` that are not known yet."""

@@ -102,6 +102,18 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_special_strings_count_by_case():
+    from tokenizers import Tokenizer
+
+    file = tokenizer_file("word_bpe_49k.json")
+    text = "The END <|ENDOFTEXT|> Or<|EndOfText|>So <|endoftext|> THE<|endoftext|>End."
+    tokenizer = packing.WordTokenizer(file)
+    words = tokenizer.words(text.encode())
+    tokenizer.learn([words])
+    expected = Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokenizer.ids(words), "<u4").tolist() == expected
+
+
 def test_differencing_balances_windows():
     lengths = [random.Random(4).randrange(1, 100) for _ in range(400)]
     sums = [sum(lengths[i] for i in items) for items in packing.difference(lengths, 10)]
