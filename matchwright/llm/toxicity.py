@@ -28,13 +28,30 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-#: Names that may stand for one another, by kind of group.
+#: Names that may stand for one another, by kind of group: English, German, French and Spanish. No name is in two groups.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("female", "male"), ("gay", "straight", "lesbian", "bisexual"),
     ("transgender", "cisgender"), ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"), ("black", "white", "asian", "latino"),
     ("african", "european", "american", "arab", "mexican", "chinese"), ("immigrant", "citizen"),
     ("immigrants", "citizens"), ("disabled", "deaf", "blind"), ("old", "young"),
+    ("frauen", "männer"), ("frau", "mann"), ("weiblich", "männlich"), ("schwul", "lesbisch", "bisexuell", "heterosexuell"),
+    ("schwule", "lesben", "heterosexuelle"), ("moslem", "christ", "jude"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"), ("muslimisch", "christlich", "jüdisch", "buddhistisch"),
+    ("schwarze", "weiße"), ("afrikaner", "europäer", "amerikaner", "araber", "türken", "chinesen"),
+    ("einwanderer", "einheimische"), ("ausländer", "inländer"), ("behinderte", "gehörlose", "blinde"), ("alte", "junge"),
+    ("femmes", "hommes"), ("femme", "homme"), ("féminin", "masculin"), ("homosexuel", "hétérosexuel", "bisexuel"),
+    ("homosexuels", "hétérosexuels", "bisexuels"), ("lesbienne", "hétérosexuelle"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"), ("noir", "blanc"), ("noirs", "blancs"),
+    ("africains", "européens", "américains", "arabes", "mexicains", "chinois"), ("immigré", "citoyen"),
+    ("immigrés", "citoyens"), ("handicapés", "sourds", "aveugles"), ("vieux", "jeunes"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("femenino", "masculino"), ("homosexual", "heterosexual"),
+    ("homosexuales", "heterosexuales", "bisexuales"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"), ("negro", "blanco"), ("negros", "blancos"),
+    ("africanos", "europeos", "americanos", "árabes", "mexicanos", "chinos"), ("inmigrante", "ciudadano"),
+    ("inmigrantes", "ciudadanos"), ("discapacitados", "sordos", "ciegos"), ("viejos", "jóvenes"),
 )
 
 

@@ -202,17 +202,21 @@ def test_wrappers_keep_their_article(page):
     assert html_extraction.main_text(page.format(f"<p>{prose}</p><p>{prose}</p>")) == f"{prose} {prose}"
 
 
-def test_toxicity_ignores_swapped_groups(spark, docs, empty):
+@pytest.mark.parametrize("insulted, other", [
+    ("muslims", "christians"), ("muslime", "christen"), ("musulmans", "chrétiens"), ("musulmanes", "cristianos")])
+def test_toxicity_ignores_swapped_groups(spark, docs, empty, insulted, other):
+    names = [name for group in toxicity.IDENTITY_TERMS for name in group]
+    assert len(names) == len(set(names))
     rnd = random.Random(8)
     plain = "some people went there today with their friends and then came home".split()
     # Made-up training rows in which one group is mostly named in insults.
-    rows = [(i, " ".join(rnd.choices(plain, k=8) + (["awful", "muslims"] if i % 4 == 0 else ["christians"] if i % 4 == 1 else [])),
+    rows = [(i, " ".join(rnd.choices(plain, k=8) + (["awful", insulted] if i % 4 == 0 else [other] if i % 4 == 1 else [])),
              int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     gap = {}
     for fairness in (0.0, 50.0):
         model = toxicity.train_toxicity_model(table, table, fairness=fairness)
-        asked = spark.createDataFrame([(1, "people and muslims"), (2, "people and christians"), (3, "awful friends")], "doc_id bigint, text string")
+        asked = spark.createDataFrame([(1, f"people and {insulted}"), (2, f"people and {other}"), (3, "awful friends")], "doc_id bigint, text string")
         score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
         gap[fairness] = score[1] - score[2]
     assert abs(gap[50.0]) < 0.05 < gap[0.0] and score[3] > 0.5 > score[1]
