@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 
 from matchwright.operators import similarity, updates
+from matchwright.operators.embedding import nonzero
 from matchwright.plans import jobs
+from matchwright.plans.context import MatchContext
+from matchwright.plans.pipeline import refresh_and_rematch
 from tests.conftest import data_dir
 
 
@@ -82,3 +85,12 @@ def test_latency_days_are_utc_in_any_session(spark):
         assert [r.change_date for r in updates.change_feed_latency(feed).collect()] == [dt.date(2026, 3, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_refresh_stores_the_scores_of_all_pairs(spark):
+    ctx = MatchContext(spark, data_dir("sf0.001"))
+    matches = refresh_and_rematch(ctx)
+    scores = ctx.workspace.read("refresh_pair_scores")
+    sides = [nonzero(ctx.workspace.read(f"{side}_embeddings_refresh")).count() for side in ("left", "right")]
+    assert scores.count() == sides[0] * sides[1] > 0
+    assert matches.join(scores, ["left_id", "right_id", "similarity"], "left_anti").count() == 0
