@@ -1,6 +1,6 @@
 """The text jobs, one function per table they return, each ``(spark, root) -> DataFrame``.
 
-``root`` is the folder that holds ``documents``, ``labels`` and ``pages``. The
+``root`` is the folder that holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``. The
 operators do the work and have further outputs and parameters; a job names the
 training folds and derives digests of texts and ids. Tokenizer files are taken
 from the folder that TOKENIZER_DIR names unless one is given.
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchwright.llm import (exact_dedup, html_extraction, language_id, lm_scoring, mixing, packing, quality, simhash,
-                             texts, token_counts, toxicity)
+from matchwright.llm import (byte_pairs, exact_dedup, html_extraction, language_id, lexical_search, lm_scoring, mixing, packing,
+                             quality, simhash, texts, token_counts, toxicity, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +100,19 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document go into a mix of all sources at weights 1, 2 and 3 in turn."""
     return mixing.mix_sources(_table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return byte_pairs.encode_documents(
+        _table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), digests=True)
+
+
+def benchmark_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k documents that best match the words of each benchmark item."""
+    return lexical_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k)
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 16) -> DataFrame:
+    """Every embedding on the main components of all, each scaled to unit variance."""
+    return whitening.whiten_vectors(_table(spark, root, "embeddings"), components=components)
