@@ -45,13 +45,15 @@ class TreeEncoder:
         self.tokenizer, self.leaf = Tokenizer.from_str(tokenizer_json), leaf
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        suffix = settings["model"].get("end_of_word_suffix") or ""
+        suffix, vocabulary = settings["model"]["end_of_word_suffix"], settings["model"]["vocab"]
+        self.tokens = {i: token for token, i in vocabulary.items()}
+        self.ends = {i for token, i in vocabulary.items() if token.endswith(suffix)}
         # The same merges on a piece as it is: with its end marked, and for a part from the middle without.
         bare = settings | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None,
                            "truncation": None, "padding": None}
         self.ending = Tokenizer.from_str(json.dumps(bare))
         self.middle = Tokenizer.from_str(json.dumps(bare | {"model": settings["model"] | {"end_of_word_suffix": None}}))
-        self.symbols = {i: token.removesuffix(suffix) for token, i in settings["model"]["vocab"].items()}
+        self.symbols = {i: token.removesuffix(suffix) for token, i in vocabulary.items()}
         special = {t["content"]: t["id"] for t in settings.get("added_tokens") or []}
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)")
@@ -96,13 +98,22 @@ class TreeEncoder:
         """Remember the ids and the decoded text of words."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(words.difference(self.known))
-        short = [w for w in new if len(w) <= self.leaf]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
+        new = words.difference(self.known)
         long = [w for w in new if len(w) > self.leaf]
+        new.difference_update(long)
+        plain = [w for w in new if w.isalpha()]  # words of ASCII letters are one piece each, so many can share a line
+        new.difference_update(plain)
+        for first in range(0, len(plain), 1000):
+            line = plain[first:first + 1000]
+            ids = self.tokenizer.encode(b" ".join(line).decode(), add_special_tokens=False).ids
+            stops = [at for at, i in enumerate(ids, 1) if i in self.ends]
+            names, tokens = list(map(str, ids)), list(map(self.tokens.__getitem__, ids))
+            self.known.update([(w, (" ".join(names[a:b]), " ".join(tokens[a:b]))) for w, a, b in zip(line, [0, *stops], stops)])
+        signs = list(new)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in signs], add_special_tokens=False)]
         ids += [self.long_word(w.decode()) for w in long]
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.known.update(zip(short + long, zip([" ".join(map(str, i)) for i in ids], decoded)))
+        self.known.update(zip(signs + long, zip([" ".join(map(str, i)) for i in ids], decoded)))
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[str, str]]:
         """Decimal ids joined by one space, and the text they decode to."""
