@@ -1,100 +1,79 @@
-"""Approximate candidates at scale: random-hyperplane buckets, exact scores inside.
-
-Signed random projections (Charikar, STOC 2002) give each vector, per hash
-table, a bucket made of ``bits`` hyperplane signs. Two vectors at angle
-theta share a table's bucket with probability ``(1 - theta/pi) ** bits``,
-and a pair is a candidate when it shares the bucket of at least one of
-``tables`` tables. Inside each bucket the exact block kernel scores every
-pair, so every returned similarity is an exact cosine and only the recall
-is approximate. Work falls to about ``tables / 2**bits`` of all pairs.
-
-The hyperplanes come from a fixed seed, so a run is repeatable; the bucket
-codes are computed by a vectorised pandas UDF (one matrix product per Arrow
-batch).
+"""Approximate candidates at scale: the nearest groups of a pivot index, exact scores inside.
+
+Each left vector is sent to the groups of its nearest pivots, and the exact kernel
+scores it against their members, so every similarity is an exact cosine and only
+the recall is approximate. How many groups that takes depends on the data. It is
+measured: a bounded sample of left vectors is searched exactly, and the least number
+of groups is taken that holds the wanted share of what was found. Pivots grow with the
+square root of the catalog, so the share of all pairs that is scored falls as it grows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, rank_window, score_grid_grouped, top_k_candidates
+from matchwright.operators.pivots import PivotIndex, angles, build_index
+from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, _matrix, rank_window, score_grid_grouped, top_k_candidates
+from matchwright.sources.store import Workspace
 
+#: Left vectors that are searched exactly to measure recall, at most.
+MEASURED = 1024
 
-def hyperplanes(dim: int, tables: int, bits: int, seed: int = 17) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables, bits, dim))
 
+def groups_needed(left: DataFrame, index: PivotIndex, k: int, threshold: float | None, recall: float,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+    """How many nearest groups hold ``recall`` of the exact results of a sample of left vectors; all if it has none."""
+    sample = left.orderBy(F.xxhash64("product_id"), "product_id").limit(MEASURED).select("product_id", "embedding").toArrow()
+    if not sample.num_rows or not len(index.pivots):
+        return 1
+    asked = left.sparkSession.createDataFrame(sample)
+    exact = top_k_candidates(asked, index.vectors.select("product_id", "embedding"), k, threshold, rows_per_block=rows_per_block)
+    found = exact.join(index.vectors.select(F.col("product_id").alias("right_id"), "pivot"), "right_id").select("left_id", "pivot").toArrow()
+    if not found.num_rows:
+        return len(index.pivots)
+    place = np.argsort(np.argsort(angles(_matrix(sample), index.pivots), axis=1), axis=1)
+    row = {product: i for i, product in enumerate(sample["product_id"].to_pylist())}
+    taken = np.sort(place[[row[i] for i in found["left_id"].to_pylist()], found["pivot"].to_numpy()])
+    return int(taken[math.ceil(recall * len(taken)) - 1]) + 1
 
-def bucket_codes(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
-    """``product_id, embedding, table, bucket`` with one row per hash table."""
-    tables, bits, _ = planes.shape
-    weights = (1 << np.arange(bits)).astype(np.int64)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def codes(embeddings: pd.Series) -> pd.Series:
-        if len(embeddings) == 0:
-            return pd.Series([], dtype=object)
-        matrix = np.stack(embeddings.to_numpy()).astype(np.float64)
-        signs = np.einsum("nd,tbd->ntb", matrix, planes) >= 0
-        return pd.Series(list((signs.astype(np.int64) * weights).sum(axis=2).astype(np.int32)))
+def approximate_top_k(left: DataFrame, right: DataFrame, k: int, min_similarity: float | None = None, recall: float = 0.97,
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, workspace: Workspace | None = None) -> DataFrame:
+    """Up to k candidates per left product, exact cosine, rank 1..k among those found.
 
-    return vectors.select(
-        "product_id", "embedding", F.posexplode(codes("embedding")).alias("table", "bucket")
-    )
-
-
-def approximate_top_k(left: DataFrame, right: DataFrame, k: int, tables: int = 16, bits: int = 4,
-                      min_similarity: float | None = None, seed: int = 17,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Up to k candidates per left product, exact cosine, rank 1..k among those found."""
-    spark = left.sparkSession
-    first = left.select(F.size("embedding")).limit(1).collect()
-    if not first:
-        return spark.createDataFrame([], "left_id bigint, right_id bigint, similarity double, rank bigint")
-    planes = hyperplanes(int(first[0][0]), tables, bits, seed)
-    lb = bucket_codes(left.select("product_id", "embedding"), planes)
-    rb = bucket_codes(right.select("product_id", "embedding"), planes)
-    local = score_grid_grouped(lb, rb, ["table", "bucket"], "top", k=k, threshold=min_similarity,
-                               rows_per_block=rows_per_block)
-    found = local.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
+    ``recall`` is the share of the exact result, at ``min_similarity`` if given, that is to be found.
+    """
+    workspace = workspace or Workspace(left.sparkSession)
+    index = build_index(right, workspace, "approximate_index", pivots_per_root=1.0)
+    groups, pivots = groups_needed(left, index, k, min_similarity, recall, rows_per_block), index.pivots
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows and len(pivots):
+                nearest = np.argsort(angles(_matrix(pa.Table.from_batches([batch])), pivots), axis=1)[:, :groups]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32()))], ["product_id", "embedding", "nearest"])
+
+    kind = left.schema["embedding"].dataType.simpleString()
+    sent = workspace.write(left.select("product_id", "embedding").mapInArrow(
+        send, f"product_id bigint, embedding {kind}, nearest array<int>"), "approximate_queries")
+    found = score_grid_grouped(sent.select("product_id", "embedding", F.explode("nearest").alias("pivot")), index.vectors, ["pivot"],
+                               "top", k=k, threshold=min_similarity, rows_per_block=rows_per_block)
     ranked = found.withColumn("rank", F.row_number().over(rank_window()).cast("bigint"))
     return ranked.where(F.col("rank") <= F.lit(k))
 
 
-def tables_needed(similarity: float, bits: int, recall: float = 0.98, least: int = 20) -> float:
-    """How many tables find a pair of this similarity with a chance of ``recall``; infinite for opposite vectors.
-
-    The default leaves room for chance where 95% of all pairs are to be found.
-    """
-    missed = 1 - (1 - math.acos(max(-1.0, min(1.0, similarity))) / math.pi) ** bits
-    if missed in (0, 1):
-        return math.inf if missed else least
-    return max(least, math.ceil(math.log(1 - recall) / math.log(missed)))
-
-
-def approximate_best_candidates(left: DataFrame, right: DataFrame, threshold: float, bits: int = 6,
-                                min_similarity: float | None = None, seed: int = 17,
-                                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Best found candidate per left product, from as many tables as pairs at the threshold need.
-
-    Where the tables would score as many pairs as there are, every pair is scored once instead.
-    """
-    tables = tables_needed(threshold, bits)
-    if tables >= 1 << bits:
-        return top_k_candidates(left, right, 1, min_similarity, rows_per_block=rows_per_block)
-    return approximate_top_k(left, right, 1, tables, bits, min_similarity, seed, rows_per_block)
-
-
-def approximate_best(left: DataFrame, right: DataFrame, threshold: float, bits: int = 6,
-                     seed: int = 17, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def approximate_best(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98,
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, workspace: Workspace | None = None) -> DataFrame:
     """Best found candidate per left product, kept when its exact cosine reaches the threshold."""
-    top = approximate_best_candidates(left, right, threshold, bits, threshold, seed, rows_per_block)
-    return top.where(F.col("similarity") >= F.lit(threshold)).select("left_id", "right_id", "similarity")
+    top = approximate_top_k(left, right, 1, threshold, recall, rows_per_block, workspace)
+    return top.select("left_id", "right_id", "similarity")
 
 
 def approximate_distinct_count(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:

@@ -38,6 +38,7 @@ class HashingEncoder:
         if dim < 1:
             raise ValueError("dimension must be positive")
         self.dim = dim
+        self.name = f"hashing-{dim}"
 
     def embed(self, df: DataFrame, text_col: str = "clean_text", key_cols: list[str] | None = None) -> DataFrame:
         """Add ``embedding`` to ``df``; ``key_cols`` must identify its rows.

@@ -10,6 +10,7 @@ global aggregate row: no cross join of one-row tables is needed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -263,3 +264,30 @@ def recall_by_band(exact: DataFrame, found: DataFrame, search: str, by_pair: boo
         half_up_ratio(F.col("found_rows"), F.col("exact_rows")).alias("recall"),
     )
 
+
+
+def metric_intervals(pred: DataFrame, truth: DataFrame, seed: int = 0, draws: int = 20_000) -> DataFrame:
+    """``metric, value, lower, upper``: the report's ratios with the bounds of 95% of their bootstrap draws.
+
+    A draw takes as many left products as there are, with replacement. Products
+    with the same three counts are alike, so only the number of products of each
+    kind is drawn: one grouping of the pairs is all that the bootstrap needs, and the
+    same tables and seed give the same bounds.
+    """
+    counts = ["n_truth", "n_pred", "n_tp"]
+    kinds = sorted(map(tuple, per_left_counts(pred, truth).groupBy(*counts).count().collect()))
+    labelled, matched, true, products = np.array(kinds, np.int64).reshape(-1, 4).T
+    total = int(products.sum())
+    taken = np.random.default_rng(seed).multinomial(total, products / total, size=draws) if total else np.zeros((1, 0), np.int64)
+    of_truth, of_pred, of_true = taken @ labelled, taken @ matched, taken @ true
+    either_empty = (of_truth == 0) | (of_pred == 0)
+    ratios = {"precision": (of_true, of_pred), "recall": (of_true, of_truth),
+              "f1": (2 * of_true, np.where(either_empty, 0, of_truth + of_pred)),
+              "left_coverage": (taken @ ((labelled > 0) & (matched > 0)), taken @ (labelled > 0))}
+    report, bounds = matching_metrics(pred, truth, 0.0).first(), {}
+    for name, (part, whole) in ratios.items():
+        defined = whole > 0  # a draw without the ratio's divisor doesn't count
+        known = report[name] is not None and defined.any()
+        bounds[name] = np.quantile(part[defined] / whole[defined], [0.025, 0.975]).tolist() if known else [None, None]
+    return pred.sparkSession.createDataFrame(
+        [(name, report[name], *bounds[name]) for name in ratios], "metric string, value double, lower double, upper double")

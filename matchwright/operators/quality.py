@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchwright.functions.text import parse_price
+
 RULE_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 
@@ -72,3 +74,27 @@ def orphan_truth_pairs(truth: DataFrame, left_raw: DataFrame, right_raw: DataFra
         F.col("_l").isNull().alias("left_missing"),
         F.col("_r").isNull().alias("right_missing"),
     ).where(F.col("left_missing") | F.col("right_missing"))
+
+
+#: Size of the quantile sketches; ranks are then right to within half a hundredth of the values.
+SKETCH_SIZE = 800
+
+
+def value_summaries(catalog: DataFrame) -> DataFrame:
+    """``measure, values, sketch``: how many prices, name lengths and description lengths a catalog has, and their quantile sketches."""
+    measures = {"price": parse_price("price"), "name_length": F.char_length("name"), "description_length": F.char_length("description")}
+    values = catalog.select([value.cast("double").alias(name) for name, value in measures.items()])
+    row = values.agg(*[F.struct(F.lit(name).alias("measure"), F.count(name).alias("values"),
+                                F.kll_sketch_agg_double(name, SKETCH_SIZE).alias("sketch")).alias(name) for name in measures])
+    return row.select(F.inline(F.array(*measures)))
+
+
+def summary_drift(before: DataFrame, after: DataFrame, quantiles: tuple[float, ...] = (0.05, 0.25, 0.5, 0.75, 0.95)) -> DataFrame:
+    """Counts and approximate quantiles of two loads side by side, read from their summaries."""
+    sides = []
+    for name, summary in (("before", before), ("after", after)):
+        read = lambda q: F.when(F.col("values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+        rows = F.array(*[F.struct(F.lit(q).alias("q"), F.col("values").alias(f"{name}_count"), read(q).alias(f"{name}_value")) for q in quantiles])
+        sides.append(summary.select("measure", F.inline(rows)))
+    return sides[0].join(sides[1], ["measure", "q"]).select(
+        "measure", "q", "before_count", "after_count", "before_value", "after_value")

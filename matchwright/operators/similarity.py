@@ -15,10 +15,10 @@ the product id and every product has exactly one vector per side.
 
 Arithmetic matches the row-wise definition
 ``dot(a, b) / (sqrt(dot(a, a)) * sqrt(dot(b, b)))`` in double, with each dot
-product summed in position order. Integer-valued vectors (the hashing
-encoder) use a BLAS matrix product, which is exact for them; real-valued
-vectors are accumulated position by position, so scores are bit-equal to the
-Spark expression :func:`matchwright.functions.vectors.cosine_similarity`.
+product summed in position order, so scores are bit-equal to the Spark
+expression :func:`matchwright.functions.vectors.cosine_similarity`. Where only
+the best pairs or those above a threshold are wanted, a BLAS matrix product
+finds all that come near the cut, and these are then scored in position order.
 """
 
 from __future__ import annotations
@@ -108,24 +108,34 @@ def cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sims
 
 
-def _rank_rows(sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row, the k best finite columns by (similarity desc, column asc)."""
-    n, m = sims.shape
-    finite = np.isfinite(sims)
-    if k < m:
-        filled = np.where(finite, sims, -np.inf)
-        kth = np.partition(filled, m - k, axis=1)[:, m - k]
-        mask = finite & (filled >= kth[:, None])
-    else:
-        mask = finite
-    rows, cols = np.nonzero(mask)
-    vals = sims[rows, cols]
-    order = np.lexsort((cols, -vals, rows))
-    rows, cols, vals = rows[order], cols[order], vals[order]
-    first = np.searchsorted(rows, rows, side="left")
-    rank = np.arange(len(rows)) - first + 1
-    keep = rank <= k
-    return rows[keep], cols[keep], vals[keep]
+#: Far above the rounding error of a BLAS product of unit vectors.
+NEAR = 1e-9
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(_sequential_rowdots(vectors)) if vectors.shape[1] else np.zeros(len(vectors))
+
+
+def _units(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Vectors of length one; zero vectors stay as they are."""
+    return vectors / np.where(lengths > 0, lengths, 1.0)[:, None]
+
+
+def _exact_pairs(left: np.ndarray, right: np.ndarray, rows: np.ndarray, cols: np.ndarray,
+                 left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
+    """Cosines of single pairs, summed in position order."""
+    total = left[rows, 0] * right[cols, 0]
+    for j in range(1, left.shape[1]):
+        total += left[rows, j] * right[cols, j]
+    return total / (left_lengths[rows] * right_lengths[cols])
+
+
+def _near_cut(scores: np.ndarray, k: int | None, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of all scores that may be among the k best of their row and reach the row's ``least``; -inf never does."""
+    if k is not None and 0 < k < scores.shape[1]:
+        kth = scores.max(axis=1) if k == 1 else np.partition(scores, scores.shape[1] - k, axis=1)[:, -k]
+        least = np.maximum(least, kth)
+    return np.nonzero(scores >= (least - NEAR)[:, None])
 
 
 def _best_columns(sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,12 +146,8 @@ def _best_columns(sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, cols[rows]
 
 
-def _select(sims: np.ndarray, mode: str, k: int, threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the scores that ``mode`` asks for."""
-    if mode == "top":
-        if threshold is not None:
-            sims[~(sims >= threshold)] = np.nan
-        return _best_columns(sims) if k == 1 else _rank_rows(sims, k)[:2]
+def _select(sims: np.ndarray, mode: str) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the scores that ``mode`` asks for, out of all."""
     if mode == "ties":
         return _best_columns(sims)
     if mode == "both":
@@ -149,7 +155,37 @@ def _select(sims: np.ndarray, mode: str, k: int, threshold: float | None) -> tup
         other_cols, other_rows = _best_columns(sims.T)
         chosen = np.unique(np.r_[rows, other_rows] * sims.shape[1] + np.r_[cols, other_cols])
         return np.divmod(chosen, sims.shape[1])
-    return np.nonzero(np.isfinite(sims) if mode == "all" else sims >= threshold)
+    return np.nonzero(np.isfinite(sims))
+
+
+def select_pairs(left: np.ndarray, right: np.ndarray, k: int | None, threshold: float | np.ndarray | None,
+                 left_ids: np.ndarray | None = None, right_ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and cosines of each left vector's k best right vectors (all if null) that reach the threshold.
+
+    The first column of equals comes first. The threshold may be one for each left vector. With ids on both sides,
+    pairs of equal ids are left out.
+    """
+    if left.shape[1] != right.shape[1]:
+        raise ValueError("vectors of unequal length cannot be scored together")
+    left_lengths, right_lengths = _lengths(left), _lengths(right)
+    scores = _units(left, left_lengths) @ _units(right, right_lengths).T
+    scores[~(left_lengths > 0)] = -np.inf
+    scores[:, ~(right_lengths > 0)] = -np.inf
+    if left_ids is not None:
+        pos = np.searchsorted(right_ids, left_ids)
+        hit = np.flatnonzero(right_ids[np.minimum(pos, len(right_ids) - 1)] == left_ids)
+        scores[hit, pos[hit]] = -np.inf
+    least = np.maximum(np.finfo(float).min, np.broadcast_to(-np.inf if threshold is None else threshold, len(left)))
+    rows, cols = _near_cut(scores, k, least)
+    exact = _exact_pairs(left, right, rows, cols, left_lengths, right_lengths)
+    reached = exact >= least[rows]
+    rows, cols, exact = rows[reached], cols[reached], exact[reached]
+    if k is None:
+        return rows, cols, exact
+    order = np.lexsort((cols, -exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") < k
+    return rows[keep], cols[keep], exact[keep]
 
 
 def _cell_function(mode: str, k: int, threshold: float | None, exclude_same_id: bool):
@@ -167,12 +203,13 @@ def _cell_function(mode: str, k: int, threshold: float | None, exclude_same_id:
         parts = []
         for start in range(0, len(left_ids), step):
             lid = left_ids[start:start + step]
+            if mode in ("top", "above"):
+                rows, cols, scores = select_pairs(left_vectors[start:start + step], right_vectors, k if mode == "top" else None,
+                                                  threshold, *((lid, rid) if exclude_same_id else ()))
+                parts.append(pa.table([lid[rows], rid[cols], scores], schema=schema))
+                continue
             sims = cosine_matrix(left_vectors[start:start + step], right_vectors)
-            if exclude_same_id:
-                pos = np.searchsorted(rid, lid)
-                hit = (pos < len(rid)) & (rid[np.minimum(pos, len(rid) - 1)] == lid)
-                sims[np.nonzero(hit)[0], pos[hit]] = np.nan
-            rows, cols = _select(sims, mode, k, threshold)
+            rows, cols = _select(sims, mode)
             found = [lid[rows], rid[cols], sims[rows, cols]]
             if mode == "ties":
                 found.append((sims[rows] == found[2][:, None]).sum(axis=1))
@@ -295,14 +332,23 @@ def best_of_both_sides(left: DataFrame, right: DataFrame, rows_per_block: int =
 def score_grid_grouped(left: DataFrame, right: DataFrame, group_cols: list[str], mode: str = "top", k: int = 1,
                        threshold: float | None = None,
                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """:func:`score_grid` run separately inside each group (for example an LSH bucket).
+    """:func:`score_grid` run separately inside each group (for example the vectors around a pivot)."""
+    columns = [*group_cols, "product_id", "embedding"]
+    return grouped_cells(left.select(columns), right.select(columns), group_cols, _cell_function(mode, k, threshold, False),
+                         PAIR_SCHEMA, rows_per_block)
+
 
-    Only rows of the same group are scored against each other. Each group
+def grouped_cells(left: DataFrame, right: DataFrame, group_cols: list[str], cell, schema: T.StructType,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """:func:`grid_cells` run separately inside each group.
+
+    Only rows of the same group meet. Each group
     gets its own block grid sized from its own row counts, so a group holding
     a third of all rows is still split into bounded cells instead of landing
-    in one task.
+    in one task. The counts are taken first, so callers pass stored inputs.
     """
     spark = left.sparkSession
+    right = right.toDF(*right.columns)  # both sides may be parts of one table
     b = F.lit(rows_per_block)
     left_counts = left.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nl"))
     right_counts = right.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))
@@ -311,22 +357,19 @@ def score_grid_grouped(left: DataFrame, right: DataFrame, group_cols: list[str],
         F.ceil(F.col("_nl") / b).cast("int").alias("_lbn"),
         F.ceil(F.col("_nr") / b).cast("int").alias("_rbn"),
     )
-    parts = _grid_partitions(spark, 1 << 30)
+    cells = sizes.agg(F.sum(F.col("_lbn").cast("bigint") * F.col("_rbn"))).first()[0] or 0
+    parts = _grid_partitions(spark, cells)
 
     def replicate(df: DataFrame, own: str, other: str, own_name: str, other_name: str) -> DataFrame:
-        # One row per group: bounded by the grouping (e.g. tables x 2**bits buckets), not the data.
-        return df.join(F.broadcast(sizes), group_cols).select(
-            *group_cols,
+        return df.join(sizes, group_cols).select(
             F.pmod(F.xxhash64("product_id"), F.col(own)).cast("int").alias(own_name),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other_name),
-            "product_id",
-            "embedding",
+            *df.columns,
         ).repartition(parts, *group_cols, "lb", "rb")
 
     left_rep = replicate(left, "_lbn", "_rbn", "lb", "rb")
     right_rep = replicate(right, "_rbn", "_lbn", "rb", "lb")
-    cell = _cell_function(mode, k, threshold, False)
     keys = [*group_cols, "lb", "rb"]
     return left_rep.groupBy(*keys).cogroup(right_rep.groupBy(*keys)).applyInArrow(
-        lambda lt, rt: cell(lt.drop_columns(keys), rt.drop_columns(keys)), PAIR_SCHEMA
+        lambda lt, rt: cell(lt.drop_columns(keys), rt.drop_columns(keys)), schema
     )

@@ -106,6 +106,11 @@ class MatchContext:
 
         return self._stage(name, build)
 
+    def load_catalog(self, side: str) -> DataFrame:
+        """The clean snapshot; a lasting store's own table of it is replaced."""
+        clean = self.clean_catalog(side)
+        return self.workspace.write(clean, "left_snapshot" if side == "L" else "right_snapshot") if self.lasting else clean
+
     def conflicts(self, side: str) -> DataFrame:
         return split_summary(self._summary(side), "id")[1]
 
@@ -216,6 +221,10 @@ class MatchContext:
         return nonzero(emb).select("product_id", "embedding")
 
     def text_candidates(self, k: int = 1) -> DataFrame:
+        """Stored k closest texts of each left product, taken from a longer stored list if there is one."""
+        for longer in range(k + 1, 101) if self.lasting else ():
+            if self.workspace.exists(f"{self._prefix}text_candidates_k{longer}"):
+                return self.workspace.read(f"{self._prefix}text_candidates_k{longer}").where(F.col("rank") <= k)
         return self._stage(
             f"text_candidates_k{k}",
             lambda: similarity.top_k_candidates(self.text_side("L"), self.text_side("R"), k,

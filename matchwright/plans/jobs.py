@@ -11,6 +11,8 @@ each other's stages and settings and replace their tables in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +30,14 @@ def _ctx(spark: SparkSession, root: str, store: str | None = None) -> MatchConte
 
 # ---------------------------------------------------------------- loading ---
 
-def load_left_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Typed left catalog, one row per id; conflicting ids set aside."""
-    return _ctx(spark, root).clean_left()
+def load_left_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed left catalog, one row per id; conflicting ids set aside. With a store, its snapshot table is replaced."""
+    return _ctx(spark, root, store).load_catalog("L")
 
 
-def load_right_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Typed right catalog, one row per id; conflicting ids set aside."""
-    return _ctx(spark, root).clean_right()
+def load_right_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed right catalog, one row per id; conflicting ids set aside. With a store, its snapshot table is replaced."""
+    return _ctx(spark, root, store).load_catalog("R")
 
 
 def conflicting_catalog_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -155,6 +157,26 @@ def pairs_above_threshold(spark: SparkSession, root: str, model_id: int = DEFAUL
     return similarity.pairs_at_or_above(ctx.side(model_id, "L"), ctx.side(model_id, "R"), t, ctx.rows_per_block)
 
 
+def candidate_changes_after_reembedding(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc),
+                                        model_id: int = DEFAULT_MODEL, k=None, store: str | None = None) -> DataFrame:
+    """What the right vectors computed since a moment change in the stored candidate lists, which are brought up to date.
+
+    Lists that the new vectors cannot change are not scored again.
+    """
+    from matchwright.operators import candidate_lists
+
+    if since is None:
+        raise ValueError("a moment is needed to tell new vectors from old ones")
+    ctx = _ctx(spark, root, store)
+    k = ctx.top_k() if k is None else matching.clamp_k(k)
+    earlier = ctx.inputs.vectors().where((F.col("side") == "L") | (F.col("embedded_at") < F.lit(since)))
+    left = ctx.side(model_id, "L")
+    before = ctx.workspace.write(vectors.side_vectors(vectors.current_vectors(earlier, model_id)[0], "R"), "earlier_right_vectors")
+    lists = ctx.workspace.write(similarity.top_k_candidates(left, before, k, rows_per_block=ctx.rows_per_block), "earlier_top_k")
+    refreshed, _ = candidate_lists.refreshed_lists(lists, left, before, ctx.side(model_id, "R"), k, ctx.workspace, ctx.rows_per_block)
+    return candidate_lists.list_changes(lists, ctx.workspace.write(refreshed, "product_matches_top_k"))
+
+
 # --------------------------------------------------------------- matching ---
 
 def best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
@@ -450,9 +472,9 @@ def price_comparison_by_manufacturer(spark: SparkSession, root: str) -> DataFram
 
 # ------------------------------------------------------------ change feed ---
 
-def apply_left_updates(spark: SparkSession, root: str) -> DataFrame:
+def apply_left_updates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The clean left catalog with the change feed merged, stored whole."""
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, store)
     merged = updates.apply_left_updates(ctx.clean_left(), ctx.inputs.left_updates())
     return ctx.workspace.write(merged, "left_catalog_merged")
 
@@ -518,11 +540,15 @@ def tied_best_matches(spark: SparkSession, root: str) -> DataFrame:
     return matching.tied_best(similarity.best_with_ties(ctx.text_side("L"), ctx.text_side("R"), ctx.rows_per_block))
 
 
-def match_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    """The whole text-based batch run; side outputs are stored in the workspace."""
+def match_catalogs(spark: SparkSession, root: str, threshold=None, k: int = 1, store: str | None = None) -> DataFrame:
+    """The whole text-based batch run; side outputs are stored in the workspace.
+
+    The k closest texts of each left product are stored as well. With a store, a later run at
+    another threshold or a lower k neither embeds nor scores again.
+    """
     from matchwright.plans.pipeline import run_text_pipeline
 
-    return run_text_pipeline(_ctx(spark, root))["graded_matches"]
+    return run_text_pipeline(_ctx(spark, root, store), threshold, k=k)["graded_matches"]
 
 
 def text_price_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -546,18 +572,25 @@ def match_catalogs_vectors(spark: SparkSession, root: str) -> DataFrame:
     return run_vector_pipeline(_ctx(spark, root), DEFAULT_MODEL)["graded_matches"]
 
 
-def refresh_embeddings(spark: SparkSession, root: str, model_id=None) -> DataFrame:
-    """Re-embed both catalogs' refresh text with a registry model; scores untouched."""
+def refresh_embeddings(spark: SparkSession, root: str, model_id=None, store: str | None = None) -> DataFrame:
+    """Re-embed both catalogs' refresh text with a registry model; scores untouched. A store's known texts keep their vectors."""
     from matchwright.plans.pipeline import refresh_embeddings as refresh
 
-    return refresh(_ctx(spark, root), model_id)
+    return refresh(_ctx(spark, root, store), model_id)
 
 
-def refresh_and_rematch(spark: SparkSession, root: str, model_id=None) -> DataFrame:
+def refresh_and_rematch(spark: SparkSession, root: str, model_id=None, store: str | None = None) -> DataFrame:
     """Re-embed, rescore and rebuild the matches as one job."""
     from matchwright.plans.pipeline import refresh_and_rematch as chain
 
-    return chain(_ctx(spark, root), model_id)
+    return chain(_ctx(spark, root, store), model_id)
+
+
+def embed_changed_texts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Both catalogs' text embeddings after the change feed, embedding only texts that the store did not hold."""
+    from matchwright.plans.pipeline import embed_changed_texts as embed
+
+    return embed(_ctx(spark, root, store))
 
 
 def embed_with_registry_model(spark: SparkSession, root: str, model_id=None) -> DataFrame:
@@ -641,23 +674,33 @@ def truth_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- approximate ---
 
+def indexed_best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, threshold=None) -> DataFrame:
+    """The best matches from a pivot index, which passes over groups of right products that cannot match."""
+    from matchwright.operators import pivots
+
+    ctx = _ctx(spark, root)
+    t = ctx.threshold() if threshold is None else matching.check_threshold(threshold)
+    index = pivots.build_index(ctx.side(model_id, "R"), ctx.workspace)
+    return pivots.indexed_top_k(ctx.side(model_id, "L"), index, 1, t, ctx.rows_per_block).select("left_id", "right_id", "similarity")
+
+
 def approximate_best_matches(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
-    """Best matches from random-hyperplane candidates with exact scores."""
+    """Best matches from the nearest groups of an index, with exact scores."""
     from matchwright.operators import approximate
 
     ctx = _ctx(spark, root)
     return approximate.approximate_best(ctx.side(model_id, "L"), ctx.side(model_id, "R"), ctx.threshold(),
-                                        rows_per_block=ctx.rows_per_block)
+                                        rows_per_block=ctx.rows_per_block, workspace=ctx.workspace)
 
 
 def approximate_top_k_candidates(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None) -> DataFrame:
-    """Up to k likely candidates per left product from random-hyperplane buckets."""
+    """Up to k likely candidates per left product from the nearest groups of an index."""
     from matchwright.operators import approximate
 
     ctx = _ctx(spark, root)
     k = ctx.top_k() if k is None else matching.clamp_k(k)
     return approximate.approximate_top_k(ctx.side(model_id, "L"), ctx.side(model_id, "R"), k,
-                                         rows_per_block=ctx.rows_per_block)
+                                         rows_per_block=ctx.rows_per_block, workspace=ctx.workspace)
 
 
 def approximate_max_k(spark: SparkSession, root: str) -> DataFrame:
@@ -667,9 +710,6 @@ def approximate_max_k(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approximate_distinct_count(_ctx(spark, root).best(DEFAULT_MODEL), "right_id")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
-
 def duplicate_right_listings(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Right products listed more than once under different ids, with each group's price spread.
 
@@ -699,24 +739,17 @@ def text_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 def approximate_recall_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, k=None) -> DataFrame:
     """Measured recall of the approximate searches against exact scoring, per similarity band.
 
-    ``best``: left products whose best score the approximate best search
-    at the stored threshold also found; ``top_k``: exact top-k pairs that the
-    approximate top-k search (16 tables of 4 bits) returned.
+    ``best``: left products whose best score the approximate best search also
+    found; ``top_k``: exact top-k pairs that the approximate top-k search returned.
     """
     from matchwright.operators import approximate
 
     ctx = _ctx(spark, root)
     k = ctx.top_k() if k is None else matching.clamp_k(k)
     left, right = ctx.side(model_id, "L"), ctx.side(model_id, "R")
-    found_best = ctx.workspace.write(
-        approximate.approximate_best_candidates(left, right, ctx.threshold(), rows_per_block=ctx.rows_per_block),
-        "approximate_best_candidates",
-    )
-    found_k = ctx.workspace.write(
-        approximate.approximate_top_k(left, right, k, rows_per_block=ctx.rows_per_block),
-        "approximate_top_k_candidates",
-    )
-    best = evaluation.recall_by_band(ctx.candidates(model_id, 1), found_best, "best", by_pair=False)
-    top_k = evaluation.recall_by_band(ctx.candidates(model_id, k), found_k, "top_k", by_pair=True)
+    found = {n: ctx.workspace.write(approximate.approximate_top_k(left, right, n, rows_per_block=ctx.rows_per_block, workspace=ctx.workspace),
+                                    f"approximate_candidates_k{n}") for n in {1, k}}
+    best = evaluation.recall_by_band(ctx.candidates(model_id, 1), found[1], "best", by_pair=False)
+    top_k = evaluation.recall_by_band(ctx.candidates(model_id, k), found[k], "top_k", by_pair=True)
     return best.unionByName(top_k)
 

@@ -49,6 +49,13 @@ VECTOR_SCHEMA = T.StructType(
     ]
 )
 
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("manufacturer", T.StringType()),
+    ]
+)
+
 UPDATES_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
@@ -123,6 +130,12 @@ class MatchInputs:
     def right_vectors(self) -> DataFrame:
         return read_table(self.spark, self._path("right_vectors"), VECTOR_SCHEMA, self.fmt)
 
+    def left_old_vectors(self) -> DataFrame:
+        return read_table(self.spark, self._path("left_old_vectors"), VECTOR_SCHEMA, self.fmt)
+
+    def typed_manufacturers(self) -> DataFrame:
+        return read_table(self.spark, self._path("typed_manufacturers"), TYPED_SCHEMA, self.fmt)
+
     def left_updates(self) -> DataFrame:
         return read_table(self.spark, self._path("left_updates"), UPDATES_SCHEMA, self.fmt)
 

@@ -338,16 +338,6 @@ def test_duplicate_groups_chain_and_price_range(spark, tmp_path):
     assert (rows[201].group_size, rows[201].readable_prices, rows[201].price_spread) == (2, 1, 0.0)
 
 
-@pytest.mark.parametrize("threshold", [0.4, 0.5, 0.6, 0.8])
-def test_enough_tables_for_pairs_at_the_threshold(threshold):
-    rng = np.random.default_rng(3)
-    left, other = np.linalg.qr(rng.standard_normal((800, 800)))[0].reshape(2, 400, 800)
-    right = threshold * left + math.sqrt(1 - threshold ** 2) * other
-    planes = approximate.hyperplanes(800, approximate.tables_needed(threshold, 6), 6)
-    signs = [np.einsum("nd,tbd->ntb", side, planes, optimize=True) >= 0 for side in (left, right)]
-    assert (signs[0] == signs[1]).all(2).any(1).mean() >= 0.95
-
-
 def test_approximate_best_scores_every_pair_at_very_low_thresholds(spark):
     left = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], VEC)
     right = spark.createDataFrame([(7, [0.2, -1.0]), (8, [-1.0, 0.2])], VEC)
