@@ -7,8 +7,8 @@ item for Karmarkar-Karp differencing: every item begins as a partial partition
 of one filled window; the two partial partitions of largest spread are merged
 again and again, the fullest window of one with the emptiest of the other, until
 one partition of near-equal windows is left. The number of windows starts at the
-least that can hold the batch and rises whenever they cannot hold what lies
-above capacity elsewhere; such an excess is cut off and moved to windows with room.
+least that can hold the batch and rises whenever one of them exceeds its capacity.
+The few windows more than the least number are then cut up to fill the others.
 """
 
 from __future__ import annotations
@@ -37,9 +37,11 @@ class WordTokenizer:
     No token of such a tokenizer reaches across white space, so each distinct
     word is tokenized once and the ids of a text are those of its words in turn.
     If the tokenizer also ignores case and marks the ends of words, full stops and
-    commas after a word are looked up apart from it, and words of ASCII letters go
-    to a copy without the steps that cannot change them, many in one line. Special
-    strings do count by case, so a word that holds one in any case stays as it is.
+    commas after a word of letters are looked up apart from it, and words of letters
+    are tokenized many in one line, those of ASCII letters by a copy without the steps
+    that cannot change them. What counts is that a word has nothing but letters in lower
+    case, as some capitals turn into a letter and a mark. Special strings do count by
+    case, so a word that holds one in any case stays as it is.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -75,20 +77,27 @@ class WordTokenizer:
         new = set().union(*texts).difference(known)
         closed = []
         if self.ignores_case:
-            closed = [(w, core) for w in new if w[-1] in b".," and (core := w.rstrip(b".,")).decode().isalpha()]
+            closed = [(w, core) for w in new if w[-1] in b".," and (core := w.rstrip(b".,")).decode().lower().isalpha()]
             new.difference_update([w for w, _ in closed])
             new.update({core for _, core in closed}.difference(known), {w[len(core):] for w, core in closed}.difference(known))
             plain = [w for w in new if w.isalpha()]
             new.difference_update(plain)
-            for first in range(0, len(plain), 1000):
-                line = plain[first:first + 1000]
-                ids = np.array(self.plain_tokenizer.encode(b" ".join(line).decode()).ids, "<u4")
-                stops, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
-                known.update(zip(line, map(packed.__getitem__, map(slice, [0, *stops], stops))))
+            letters = [w for w in new if w.decode().lower().isalpha()]
+            new.difference_update(letters)
+            self.learn_lines(plain, self.plain_tokenizer)
+            self.learn_lines(letters, self.tokenizer)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
         known.update([(w, known[core] + known[w[len(core):]]) for w, core in closed])
 
+    def learn_lines(self, words: list[bytes], tokenizer) -> None:
+        """Tokenize words of one piece each, a thousand to a line."""
+        for first in range(0, len(words), 1000):
+            line = words[first:first + 1000]
+            ids = np.array(tokenizer.encode(b" ".join(line).decode(), add_special_tokens=False).ids, "<u4")
+            stops, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update(zip(line, map(packed.__getitem__, map(slice, [0, *stops], stops))))
+
     def ids(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
 
@@ -127,26 +136,20 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
     rest = [(doc, n - n % capacity, n % capacity) for doc, n in enumerate(lengths) if n % capacity]
     if not rest:
         return full
-    windows = math.ceil(sum(r[2] for r in rest) / capacity)
-    packed, excess = [], []
-    for items in difference([r[2] for r in rest], windows):
-        pieces = [rest[i] for i in items]
-        over = sum(p[2] for p in pieces) - capacity
-        while over > 0:
-            doc, start, n = pieces.pop()
-            cut = min(n, over)
-            if cut < n:
-                pieces.append((doc, start, n - cut))
-            excess.append((doc, start + n - cut, cut))
-            over -= cut
-        packed.append(pieces)
-    room = [[capacity - sum(p[2] for p in pieces), pieces] for pieces in packed]
-    room.sort(key=lambda r: r[0])
-    for doc, start, n in excess:
+    lengths = [r[2] for r in rest]
+    least = windows = math.ceil(sum(lengths) / capacity)
+    while True:
+        packed = [(sum(lengths[i] for i in items), [rest[i] for i in items]) for items in difference(lengths, windows)]
+        fullest = max(n for n, _ in packed)
+        if fullest <= capacity:
+            break
+        windows = max(windows + 1, math.ceil(windows * fullest / capacity))
+    # The emptiest windows above the least number are cut up to fill the room of the others.
+    packed.sort(key=lambda w: -w[0])
+    room = [[capacity - n, pieces] for n, pieces in packed[:least]]
+    kept = [pieces for _, pieces in packed[:least]]
+    for doc, start, n in [piece for _, pieces in packed[least:] for piece in pieces]:
         while n:
-            if not room:
-                packed.append([])
-                room.append([capacity, packed[-1]])
             moved = min(n, room[-1][0])
             if moved:
                 room[-1][1].append((doc, start, moved))
@@ -154,7 +157,7 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
                 start, n = start + moved, n - moved
             if not room[-1][0]:
                 room.pop()
-    return full + [pieces for pieces in packed if pieces]
+    return full + kept
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -114,6 +115,27 @@ def test_special_strings_count_by_case():
     assert np.frombuffer(tokenizer.ids(words), "<u4").tolist() == expected
 
 
+def test_word_ids_equal_the_tokenizer_on_odd_letters():
+    from tokenizers import Tokenizer
+
+    file, rnd = tokenizer_file("word_bpe_49k.json"), random.Random(2)
+    tokenizer, whole = packing.WordTokenizer(file), Tokenizer.from_str(file)
+    signs = [*"aAbcdeEinortß.,.,İÉÖµªʰǅ", "the", "ING", " ", " ", "̇", "́", "ᄀ", "ᅡ", "日", "1", "'s", "!", "<|endoftext|>", "ﬁ", "ŉ", "Å"]
+    for text in ["BEYAZİ.", "İ,", *("".join(rnd.choices(signs, k=rnd.randrange(1, 14))) for _ in range(5000))]:
+        words = tokenizer.words(text.encode())
+        tokenizer.learn([words])
+        assert np.frombuffer(tokenizer.ids(words), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("lengths", [[60] * 11, [33] * 40, [1] * 130, [64, 128, 1], [63, 63, 2]])
+def test_windows_never_exceed_their_capacity(lengths):
+    windows = packing.pack_lengths(lengths, 64)
+    assert len(windows) == -(-sum(lengths) // 64) and all(0 < sum(n for *_, n in w) <= 64 for w in windows)
+    cut = sorted(piece for w in windows for piece in w)
+    assert [(doc, start + n) for doc, start, n in cut if start + n == lengths[doc]] == list(enumerate(lengths))
+    assert all(a[0] != b[0] or a[1] + a[2] == b[1] for a, b in zip(cut, cut[1:]))
+
+
 def test_differencing_balances_windows():
     lengths = [random.Random(4).randrange(1, 100) for _ in range(400)]
     sums = [sum(lengths[i] for i in items) for items in packing.difference(lengths, 10)]
@@ -202,6 +224,33 @@ def test_wrappers_keep_their_article(page):
     assert html_extraction.main_text(page.format(f"<p>{prose}</p><p>{prose}</p>")) == f"{prose} {prose}"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><svg-icon></svg-icon><template-x>{}</template-x></article>",
+    "<body><p class=\"a\"\">{}",
+    "<div><p title=it's>{}</div>",
+    "<div><p title='a > b' data-x=\"it's\">{}</p></div><a href=\"unclosed",
+    "<article>{}<div class=responses><p>I disagree, totally, with all of this.</p></div></article>",
+    "<article>{}<div class=box>Buy now</div></article>",
+    "<article><div class=content>{}</div><div class=box><a>Cheap flights</a></div></article>",
+    "<script type='a>b'>var x = '<p>no, no.</p>'</script>{}",
+])
+def test_malformed_and_cluttered_pages_give_their_article(page):
+    prose = "Some prose, with commas. It runs on for a while; then it ends."
+    assert html_extraction.main_text(page.format(f"<p>{prose}</p><p>{prose}</p>")) == f"{prose} {prose}"
+
+
+def test_headings_in_containers_stay():
+    page = "<article><div class=entry-head><h1>Head</h1></div><div class=entry><p>Some prose, with commas. It runs on for a while.</p></div></article>"
+    assert html_extraction.main_text(page) == "Head Some prose, with commas. It runs on for a while."
+
+
+@pytest.mark.parametrize("part", ["<b>", "<a ", "<div class=x>", "<p><span>", "<li><b>", "</b>", "<a b=\"", "<script ", "<p>a, b.</p>"])
+def test_time_grows_with_the_page(part):
+    start = time.process_time()
+    html_extraction.main_text(part * 100_000)
+    assert time.process_time() - start < 20  # about a second; it took hours when every tag looked at all others
+
+
 @pytest.mark.parametrize("insulted, other", [
     ("muslims", "christians"), ("muslime", "christen"), ("musulmans", "chrétiens"), ("musulmanes", "cristianos")])
 def test_toxicity_ignores_swapped_groups(spark, docs, empty, insulted, other):
