@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 from matchwright.llm.texts import as_bytes
 
+#: Groups for each shard of the n-gram space. Every group sends one packet to every shard, so fewer shards make fewer, larger packets.
+GROUPS_PER_SHARD = 4
 #: Ends every text; no word can equal it.
 END = b"\n"
 
@@ -123,10 +125,12 @@ def score_texts(docs: DataFrame, trained_col: str, id_col: str = "doc_id", text_
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, math.ceil(size / group_bytes))
+    shards = math.ceil(groups / GROUPS_PER_SHARD)
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int").alias("group"),
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.coalesce(F.col(trained_col), F.lit(False)).alias("trained"))
+        F.coalesce(F.col(trained_col), F.lit(False)).alias("trained")
+    ).repartition(groups, "group")  # as many tasks as groups, so that a task's share doesn't grow with the corpus
 
     def count(table: pa.Table) -> pa.Table:
         group = tokenize_group(as_bytes(table["text"].combine_chunks()))
@@ -135,7 +139,7 @@ def score_texts(docs: DataFrame, trained_col: str, id_col: str = "doc_id", text_
         counts = np.concatenate([np.bincount(group.tokens[trained], minlength=group.words),
                                  np.bincount(group.pair_of_token[trained], minlength=len(group.pairs))])[group.order]
         keys = group.keys[group.order]
-        shard = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(keys))
         small, large = zip(*(pack_counts(counts[a:b]) for a, b in zip(cuts, cuts[1:])))
         return pa.table({
@@ -160,11 +164,11 @@ def score_texts(docs: DataFrame, trained_col: str, id_col: str = "doc_id", text_
 
     totals = dealt.groupBy("group").applyInArrow(
         count, "shard int, group int, keys binary, small binary, large binary"
-    ).groupBy("shard").applyInArrow(
+    ).repartition(shards, "shard").groupBy("shard").applyInArrow(
         add_up, "shard int, group int, small binary, large binary, types bigint, tokens bigint")
     corpus = totals.agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens"))
     answers = totals.select("group", "shard", "small", "large", corpus.select("types").scalar().alias("types"),
-                            corpus.select("tokens").scalar().alias("tokens"))
+                            corpus.select("tokens").scalar().alias("tokens")).repartition(groups, "group")
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         group = tokenize_group(as_bytes(texts["text"].combine_chunks()))

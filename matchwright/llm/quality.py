@@ -4,9 +4,10 @@ Two multinomials over hashed n-grams are counted, one over texts that are truste
 to be good, one over the whole raw corpus. A document's score is the mean log
 ratio of the two over its n-grams, so it does not depend on the text's length:
 above zero it reads more like the trusted texts than the corpus does. Every
-document is compared with the same threshold. The n-grams of a word are the word
-itself and its last two characters; the endings catch markup and signs that are
-glued to words no other text holds.
+document is compared with the same threshold. The n-grams at a word are the word
+itself, its last two characters and the pair that it makes with the next word. The
+endings catch markup and signs that are glued to words no other text holds, the pairs
+words in an order that good texts don't have.
 
 Everything runs as DataFrame expressions. The weights fill a fixed number of
 buckets, whatever the corpus, and are broadcast. A document's words never leave
@@ -23,11 +24,17 @@ from matchwright.llm.texts import words_of
 WINDOW = 5
 
 
-def gram_buckets(word: str, buckets: int) -> Column:
-    """The two buckets of a word: of the word itself and of its last two characters."""
-    w = F.col(word)
-    return F.array(F.pmod(F.xxhash64(w), F.lit(buckets)),
-                   F.pmod(F.xxhash64(F.substring(w, -2, 2), F.lit("ending")), F.lit(buckets)))
+def grams(words: str | Column) -> Column:
+    """Each word with the one after it, which is null at the end."""
+    own = F.col(words) if isinstance(words, str) else words
+    return F.arrays_zip(own.alias("word"), F.slice(own, F.lit(2), F.size(own)).alias("next"))
+
+
+def gram_buckets(buckets: int) -> Column:
+    """The buckets of the columns ``word`` and ``next``: of the word, of its last two characters and of the pair if there is one."""
+    w, pair = F.col("word"), F.pmod(F.xxhash64("word", "next"), F.lit(buckets))
+    single = F.array(F.pmod(F.xxhash64(w), F.lit(buckets)), F.pmod(F.xxhash64(F.substring(w, -2, 2), F.lit("ending")), F.lit(buckets)))
+    return F.when(F.col("next").isNull(), single).otherwise(F.array_append(single, pair))
 
 
 def ratio_weights(docs: DataFrame, trusted_col: str, text_col: str = "text", buckets: int = 1 << 16,
@@ -37,8 +44,8 @@ def ratio_weights(docs: DataFrame, trusted_col: str, text_col: str = "text", buc
     Without any trusted text all weights are zero.
     """
     counts = docs.select(F.coalesce(F.col(trusted_col), F.lit(False)).alias("trusted"),
-                         F.explode(words_of(text_col)).alias("word")).select(
-        "trusted", F.explode(gram_buckets("word", buckets)).alias("bucket")
+                         words_of(text_col).alias("words")).select("trusted", F.inline(grams("words")).alias("word", "next")).select(
+        "trusted", F.explode(gram_buckets(buckets)).alias("bucket")
     ).groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count_if("trusted").alias("good"))
     share = lambda n: (F.col(n) + smoothing) / F.sum(F.col(n) + smoothing).over(Window.partitionBy())
     ratio = F.when(F.sum("good").over(Window.partitionBy()) == 0, 0.0).otherwise(F.log(share("good") / share("raw")))
@@ -106,8 +113,8 @@ def judge_quality(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = rule_figures(own, "_text").withColumn("_row", F.monotonically_increasing_id())
-    scored = rows.select("_row", "_id", *figures, F.explode_outer("words").alias("word")).select(
-        "_row", "_id", *figures, F.explode(gram_buckets("word", buckets)).alias("bucket")
+    scored = rows.select("_row", "_id", *figures, F.inline_outer(grams("words")).alias("word", "next")).select(
+        "_row", "_id", *figures, F.explode(gram_buckets(buckets)).alias("bucket")
     ).join(F.broadcast(weights), "bucket", "left").groupBy("_row", "_id", *figures).agg(
         F.coalesce(F.avg("weight"), F.lit(0.0)).alias("likelihood_ratio"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -74,6 +74,8 @@ def test_automaton_scores_equal_the_formula_in_any_grouping(docs, empty):
         expected += np.log10(0.3 * double[first, second] / single[first] + 0.7 * alone if single[first] else alone)
     got = [r for r in whole if r.doc_id == 2 and r.n_known == 7]
     assert len(got) == 2 and got[0].score == pytest.approx(expected) and got[0].train_tokens == total
+    base = lambda text: sum(np.log10((single[w] + 0.5) / (total + 0.5 * (types + 1))) for w in tokens(text))
+    assert sorted(r.base_score for r in whole) == pytest.approx(sorted(base(r[1]) for r in ROWS))
     assert lm_scoring.score_texts(empty.withColumn("trained", F.lit(True)), "trained").count() == 0
 
 
@@ -163,6 +165,26 @@ def test_quality_figures_and_verdict(spark, docs, empty):
     assert quality.judge_quality(empty, none).count() == 0
 
 
+def test_likelihood_ratio_equals_brute_force_and_minds_word_order(spark):
+    rnd = random.Random(4)
+    subjects, verbs, objects = "cats dogs birds".split(), "chase like watch".split(), "mice balls worms".split()
+    good = [" ".join(w for _ in range(6) for w in (rnd.choice(subjects), rnd.choice(verbs), rnd.choice(objects))) for _ in range(30)]
+    raw = [" ".join(rnd.sample(t.split(), 18)) for t in good]
+    table = spark.createDataFrame([(i, t, i < 30) for i, t in enumerate(good + raw)], "doc_id bigint, text string, trusted boolean")
+    got = {r.doc_id: r.likelihood_ratio for r in quality.judge_quality(table, quality.ratio_weights(table, "trusted")).collect()}
+
+    def ngrams(text):
+        words = text.split()
+        return [*words, *(("ending", w[-2:]) for w in words), *zip(words, words[1:])]
+
+    trusted, corpus = Counter(g for t in good for g in ngrams(t)), Counter(g for t in good + raw for g in ngrams(t))
+    sums = [sum(c[g] + 0.5 for g in corpus) for c in (trusted, corpus)]
+    weight = {g: np.log((trusted[g] + 0.5) / sums[0] / ((corpus[g] + 0.5) / sums[1])) for g in corpus}
+    for i, text in enumerate(good + raw):
+        assert got[i] == pytest.approx(np.mean([weight[g] for g in ngrams(text)]))
+    assert all(got[i] > got[30 + i] for i in range(30))  # the same words in another order
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, docs, empty):
     rnd = random.Random(6)
     centre = rnd.getrandbits(64)
