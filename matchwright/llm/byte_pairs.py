@@ -30,6 +30,11 @@ from matchwright.llm.texts import as_bytes
 REMEMBERED = 400_000
 
 
+def only_letters(word: bytes) -> bool:
+    """Whether a word has nothing but letters in lower case; some capitals turn into a letter and a mark."""
+    return word.isalpha() or word.decode().lower().isalpha()
+
+
 class TreeEncoder:
     """Ids and decoded text of words, under a tokenizer that drops white space and marks the ends of words.
 
@@ -57,7 +62,9 @@ class TreeEncoder:
         special = {t["content"]: t["id"] for t in settings.get("added_tokens") or []}
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)")
-        self.known: dict[bytes, tuple[str, str]] = {}
+        # Ids and decoded text of known words, each token after a space, so that those of a text are simply strung together.
+        self.known: dict[bytes, str] = {}
+        self.texts: dict[bytes, str] = {}
 
     def join(self, left: list[int], right: list[int], ends: bool) -> list[int]:
         """The ids of two neighbouring parts' whole text; ``ends`` tells whether the second ends its piece."""
@@ -98,30 +105,38 @@ class TreeEncoder:
         """Remember the ids and the decoded text of words."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.texts.clear()
         new = words.difference(self.known)
         long = [w for w in new if len(w) > self.leaf]
         new.difference_update(long)
-        plain = [w for w in new if w.isalpha()]  # words of ASCII letters are one piece each, so many can share a line
+        # A word of letters is one piece, with full stops or commas after it two, so these are looked up apart.
+        closed = [(w, core) for w in new if w[-1] in b".," and only_letters(core := w.rstrip(b".,"))]
+        new.difference_update([w for w, _ in closed])
+        new.update({part for w, core in closed for part in (core, w[len(core):])}.difference(self.known))
+        plain = [w for w in new if only_letters(w)]  # many can share a line
         new.difference_update(plain)
         for first in range(0, len(plain), 1000):
             line = plain[first:first + 1000]
             ids = self.tokenizer.encode(b" ".join(line).decode(), add_special_tokens=False).ids
             stops = [at for at, i in enumerate(ids, 1) if i in self.ends]
-            names, tokens = list(map(str, ids)), list(map(self.tokens.__getitem__, ids))
-            self.known.update([(w, (" ".join(names[a:b]), " ".join(tokens[a:b]))) for w, a, b in zip(line, [0, *stops], stops)])
+            parts = list(map(slice, [0, *stops], stops))
+            for known, names in ((self.known, [f" {i}" for i in ids]), (self.texts, [f" {self.tokens[i]}" for i in ids])):
+                known.update(zip(line, map("".join, map(names.__getitem__, parts))))
         signs = list(new)
         ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in signs], add_special_tokens=False)]
         ids += [self.long_word(w.decode()) for w in long]
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.known.update(zip(signs + long, zip([" ".join(map(str, i)) for i in ids], decoded)))
+        self.known.update(zip(signs + long, ["".join([f" {i}" for i in own]) for own in ids]))
+        self.texts.update(zip(signs + long, [f" {text}" if own else "" for own, text in zip(ids, decoded)]))
+        for known in (self.known, self.texts):
+            known.update([(word, known[core] + known[word[len(core):]]) for word, core in closed])
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[str, str]]:
         """Decimal ids joined by one space, and the text they decode to."""
         split = [t.split() for t in texts]
         self.learn(set(chain.from_iterable(split)))
         for words in split:
-            found = [own for own in map(self.known.__getitem__, words) if own[0]]
-            yield " ".join([ids for ids, _ in found]), " ".join([text for _, text in found])
+            yield tuple("".join(map(known.__getitem__, words))[1:] for known in (self.known, self.texts))
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
