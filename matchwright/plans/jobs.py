@@ -572,6 +572,16 @@ def match_catalogs_vectors(spark: SparkSession, root: str) -> DataFrame:
     return run_vector_pipeline(_ctx(spark, root), DEFAULT_MODEL)["graded_matches"]
 
 
+def layered_matches(spark: SparkSession, root: str, threshold=None, store: str | None = None) -> DataFrame:
+    """Matches by shared model codes first and by stored vectors for the rest.
+
+    The matches, their price comparison and their quality report are stored; a store's own tables are replaced.
+    """
+    from matchwright.plans.pipeline import run_layered_pipeline
+
+    return run_layered_pipeline(_ctx(spark, root, store), DEFAULT_MODEL, threshold)["product_matches"]
+
+
 def refresh_embeddings(spark: SparkSession, root: str, model_id=None, store: str | None = None) -> DataFrame:
     """Re-embed both catalogs' refresh text with a registry model; scores untouched. A store's known texts keep their vectors."""
     from matchwright.plans.pipeline import refresh_embeddings as refresh

@@ -778,6 +778,24 @@ SELECT change_id, left_id, right_id, changed_at, old_price, new_price, {_status(
 FROM moves WHERE {_status('old_price')} IS DISTINCT FROM {_status('new_price')}
 """
 
+_CODES = """
+SELECT id, unnest(list_distinct(list_filter(
+  list_transform(regexp_extract_all({text}, '[a-z0-9-]+'), lambda x: replace(x, '-', '')),
+  lambda x: length(x) >= 5 AND regexp_matches(x, '[a-z]') AND regexp_matches(x, '[0-9]')))) AS code
+FROM {table}"""
+
+LAYERED_MATCHES_SQL = f"""
+WITH {_CLEAN}, {_CURRENT}, {_PAIRS},
+lcodes AS ({_CODES.format(text=_LEFT_BATCH_TEXT, table='left_clean')}),
+rcodes AS ({_CODES.format(text=_RIGHT_BATCH_TEXT, table='right_clean')}),
+shared AS (SELECT l.id AS left_id, r.id AS right_id, count(*) AS n FROM lcodes l JOIN rcodes r ON l.code = r.code GROUP BY ALL),
+coded AS (
+  SELECT left_id, right_id, similarity FROM shared LEFT JOIN pairs USING (left_id, right_id)
+  QUALIFY row_number() OVER (PARTITION BY left_id ORDER BY n DESC, round(similarity, 9) DESC NULLS LAST, right_id) = 1)
+SELECT left_id, right_id, 'CODE_BASED' AS match_strategy, similarity FROM coded
+UNION ALL
+SELECT left_id, right_id, 'EMBEDDING_BASED', similarity FROM best WHERE left_id NOT IN (SELECT left_id FROM coded)"""
+
 REFERENCE_SQL = {
     "combined_catalog": COMBINED_CATALOG_SQL,
     "price_lead_changes": PRICE_LEAD_CHANGES_SQL,
@@ -834,6 +852,7 @@ REFERENCE_SQL = {
     "right_self_matches": RIGHT_SELF_MATCHES_SQL,
     "best_threshold": BEST_THRESHOLD_SQL,
     "model_comparison": MODEL_COMPARISON_SQL,
+    "layered_matches": LAYERED_MATCHES_SQL,
     "match_catalogs": MATCH_CATALOGS_SQL,
     "match_catalogs_vectors": MATCH_CATALOGS_VECTORS_SQL,
     "text_price_comparison": TEXT_PRICE_COMPARISON_SQL,
