@@ -29,6 +29,8 @@ from matchwright.llm.texts import as_bytes
 
 #: Distinct words that a task remembers before it starts anew.
 REMEMBERED = 500_000
+#: Signs that may follow a word; an apostrophe can belong to it.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokenizer:
@@ -36,8 +38,8 @@ class WordTokenizer:
 
     No token of such a tokenizer reaches across white space, so each distinct
     word is tokenized once and the ids of a text are those of its words in turn.
-    If the tokenizer also ignores case and marks the ends of words, full stops and
-    commas after a word of letters are looked up apart from it, and words of letters
+    If the tokenizer also ignores case and marks the ends of words, the signs after
+    a word of letters are looked up apart from it, and words of letters
     are tokenized many in one line, those of ASCII letters by a copy without the steps
     that cannot change them. What counts is that a word has nothing but letters in lower
     case, as some capitals turn into a letter and a mark. Special strings do count by
@@ -47,6 +49,7 @@ class WordTokenizer:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         settings = json.loads(tokenizer_json)
@@ -56,8 +59,8 @@ class WordTokenizer:
         if self.ignores_case:
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-            settings |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
-            self.plain_tokenizer = Tokenizer.from_str(json.dumps(settings))
+            self.plain_tokenizer = Tokenizer(self.tokenizer.model)
+            self.plain_tokenizer.pre_tokenizer = WhitespaceSplit()
         self.known: dict[bytes, bytes] = {}
 
     def words(self, text: bytes) -> list[bytes]:
@@ -77,7 +80,7 @@ class WordTokenizer:
         new = set().union(*texts).difference(known)
         closed = []
         if self.ignores_case:
-            closed = [(w, core) for w in new if w[-1] in b".," and (core := w.rstrip(b".,")).decode().lower().isalpha()]
+            closed = [(w, core) for w in new if w[-1] in SIGNS and (core := w.rstrip(SIGNS)).decode().lower().isalpha()]
             new.difference_update([w for w, _ in closed])
             new.update({core for _, core in closed}.difference(known), {w[len(core):] for w, core in closed}.difference(known))
             plain = [w for w in new if w.isalpha()]
@@ -94,7 +97,7 @@ class WordTokenizer:
         """Tokenize words of one piece each, a thousand to a line."""
         for first in range(0, len(words), 1000):
             line = words[first:first + 1000]
-            ids = np.array(tokenizer.encode(b" ".join(line).decode(), add_special_tokens=False).ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([b" ".join(line).decode()], add_special_tokens=False)[0].ids, "<u4")
             stops, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
             self.known.update(zip(line, map(packed.__getitem__, map(slice, [0, *stops], stops))))
 
