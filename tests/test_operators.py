@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,21 @@ def test_kernel_equals_brute_force(spark):
             assert got[key][0] == rid and math.isclose(got[key][1], sim, rel_tol=1e-12)
 
 
+def test_a_cell_hands_over_all_pairs_piece_by_piece():
+    vectors = np.random.default_rng(7).normal(size=(2500, 2))
+    side = pa.table({"product_id": np.arange(2500), "embedding": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
+    sizes = [piece.num_rows for piece in similarity._cell_function("all", 1, None, False)(side, side)]
+    assert sum(sizes) == 2500 ** 2 and max(sizes) <= similarity.SCORES_AT_ONCE
+
+
+def test_rows_are_shuffled_once_however_many_blocks_they_meet(spark):
+    sides = [spark.range(60).select(F.col("id").alias("product_id"), F.array(F.lit(1.0), F.col("id") * 1.0).alias("embedding"))] * 2
+    few, many = (similarity.all_pair_scores(*sides, rows_per_block=rows) for rows in (60, 4))
+    assert few.count() == many.count() == 3600
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Cross" in plan and "Generate" not in plan  # blocks meet in a cross join, not as copies of rows
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_ties_and_mutual_best_equal_brute_force(spark, block):
     rng = np.random.default_rng(5)
