@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 import random
 
@@ -134,6 +135,17 @@ def test_kernel_equals_brute_force(spark):
             assert got[key][0] == rid and math.isclose(got[key][1], sim, rel_tol=1e-12)
 
 
+def test_the_hashing_encoder_shuffles_nothing(spark):
+    texts = spark.createDataFrame([(1, "Red red LAMP"), (2, None), (None, "lamp")], "product_id bigint, clean_text string")
+    embedded = HashingEncoder(8).embed(texts, "clean_text", ["product_id"])
+    assert "Exchange" not in embedded._jdf.queryExecution().executedPlan().toString()
+    expected = [0.0] * 8
+    for word in ("red", "red", "lamp"):
+        value = int(hashlib.md5(word.encode()).hexdigest()[:8], 16)
+        expected[value % 8] += 1 if value // 8 % 2 == 0 else -1
+    assert {r.product_id: r.embedding for r in embedded.collect()} == {1: expected, 2: [0.0] * 8}
+
+
 def test_a_cell_hands_over_all_pairs_piece_by_piece():
     vectors = np.random.default_rng(7).normal(size=(2500, 2))
     side = pa.table({"product_id": np.arange(2500), "embedding": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
