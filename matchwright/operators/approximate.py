@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchwright.operators.pivots import PivotIndex, angles, build_index
+from matchwright.operators.pivots import PivotIndex, angles, build_index, by_slices
 from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, _matrix, rank_window, score_grid_grouped, top_k_candidates
 from matchwright.sources.store import Workspace
 
@@ -56,9 +56,11 @@ def approximate_top_k(left: DataFrame, right: DataFrame, k: int, min_similarity:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and len(pivots):
-                nearest = np.argsort(angles(_matrix(pa.Table.from_batches([batch])), pivots), axis=1)[:, :groups]
+                nearest = by_slices(_matrix(pa.Table.from_batches([batch])), pivots,
+                                    lambda vectors: np.argsort(angles(vectors, pivots), axis=1)[:, :groups].astype(np.int32))
+                ends = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32()))], ["product_id", "embedding", "nearest"])
+                    [*batch.columns, pa.ListArray.from_arrays(ends, nearest.ravel())], ["product_id", "embedding", "nearest"])
 
     kind = left.schema["embedding"].dataType.simpleString()
     sent = workspace.write(left.select("product_id", "embedding").mapInArrow(

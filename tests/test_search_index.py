@@ -146,3 +146,14 @@ def test_a_stopped_write_leaves_the_stored_table_whole(spark, tmp_path, monkeypa
     assert Workspace(spark, store).read("t").count() == 6 and spark.sql(f"SELECT id FROM {workspace.current_sql('t')}").count() == 6
     assert len(workspace.versions("t")) == 2  # the first is another workspace's, the second was this one's own
     assert not workspace.exists("absent")
+
+
+def test_distances_to_pivots_are_held_for_some_vectors_at_a_time():
+    vectors, many, sizes = np.arange(20_000.0).reshape(10_000, 2), np.ones((4096, 2)), []
+
+    def ask(part):
+        sizes.append(len(part))
+        return part[:, 0]
+
+    assert (pivots.by_slices(vectors, many, ask) == vectors[:, 0]).all()
+    assert max(sizes) * len(many) <= similarity.SCORES_AT_ONCE
