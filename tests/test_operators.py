@@ -16,6 +16,7 @@ from matchwright.functions.text import canonical_text, canonical_text_raw, parse
 from matchwright.functions.vectors import half_up_ratio
 from matchwright.operators import approximate, clusters, components, evaluation, matching, pricing, quality, similarity, updates
 from matchwright.operators.embedding import HashingEncoder
+from matchwright.plans.context import MatchContext
 from matchwright.sources.store import Workspace
 from matchwright.sources.tables import split_conflicts
 
@@ -161,6 +162,18 @@ def test_rows_are_shuffled_once_however_many_blocks_they_meet(spark):
     assert "Join Cross" in plan and "Generate" not in plan  # blocks meet in a cross join, not as copies of rows
 
 
+def test_only_repeated_ids_are_grouped_when_a_catalog_is_cleaned(spark, tmp_path):
+    rows = [(1, "a", None, "1"), (2, "b", None, "2"), (2, "b", None, "2"), (3, "c", None, "3"), (3, "c", None, "4"), (None, "d", None, "5"), (None, "d", None, "5")]
+    for name, extra in (("left_products", ""), ("right_products", ", manufacturer string")):
+        table = [(*r[:3], "m", r[3]) if extra else r for r in rows]
+        spark.createDataFrame(table, f"id bigint, name string, description string{extra}, price string").write.parquet(f"{tmp_path}/{name}.parquet")
+    ctx = MatchContext(spark, str(tmp_path))
+    for side in "LR":
+        assert sorted(r.name for r in ctx.clean_catalog(side).collect()) == ["a", "b", "d"]
+        assert [(r.id, r.rows, r.distinct_rows) for r in ctx.conflicts(side).collect()] == [(3, 2, 2)]
+        assert {r.id for r in ctx._summary(side).collect()} == {2, 3, None}
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_ties_and_mutual_best_equal_brute_force(spark, block):
     rng = np.random.default_rng(5)
