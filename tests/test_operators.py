@@ -162,6 +162,13 @@ def test_rows_are_shuffled_once_however_many_blocks_they_meet(spark):
     assert "Join Cross" in plan and "Generate" not in plan  # blocks meet in a cross join, not as copies of rows
 
 
+def test_the_grid_hands_over_only_the_best_of_all_blocks(spark):
+    side = spark.range(60).select(F.col("id").alias("product_id"), F.array(F.lit(1.0), F.col("id") * 1.0).alias("embedding"))
+    found = similarity.score_grid(side, side, "top", k=2, rows_per_block=4).collect()
+    assert len(found) == 120
+    assert {r.left_id for r in found if r.left_id == r.right_id} == set(range(60))
+
+
 def test_only_repeated_ids_are_grouped_when_a_catalog_is_cleaned(spark, tmp_path):
     rows = [(1, "a", None, "1"), (2, "b", None, "2"), (2, "b", None, "2"), (3, "c", None, "3"), (3, "c", None, "4"), (None, "d", None, "5"), (None, "d", None, "5")]
     for name, extra in (("left_products", ""), ("right_products", ", manufacturer string")):
