@@ -16,6 +16,7 @@ from matchwright.functions.text import canonical_text, canonical_text_raw, parse
 from matchwright.functions.vectors import half_up_ratio
 from matchwright.operators import approximate, clusters, components, evaluation, matching, pricing, quality, similarity, updates
 from matchwright.operators.embedding import HashingEncoder
+from matchwright.operators.weighted_text import weighted_tokens
 from matchwright.plans.context import MatchContext
 from matchwright.sources.store import Workspace
 from matchwright.sources.tables import split_conflicts
@@ -181,6 +182,21 @@ def test_only_repeated_ids_are_grouped_when_a_catalog_is_cleaned(spark, tmp_path
         assert {r.id for r in ctx._summary(side).collect()} == {2, 3, None}
 
 
+@pytest.mark.parametrize("common", [1, 3, 1000])
+def test_token_weights_do_not_depend_on_which_tokens_are_sent_to_all_tasks(spark, common):
+    texts = {1: "red red lamp the", 2: "blue lamp the", 3: "the", 4: "", 5: "green chair the"}
+    frame = spark.createDataFrame([("L", i, t) for i, t in texts.items()], "side string, product_id bigint, clean_text string")
+    holders = {w: sum(w in t.split() for t in texts.values()) for t in texts.values() for w in t.split()}
+    expected = {}
+    for i, text in texts.items():
+        weights = {w: text.split().count(w) * math.log(4 / holders[w]) for w in sorted(set(text.split())) if holders[w] < 4}
+        if weights:
+            expected[i] = {w: x / math.sqrt(sum(y * y for y in weights.values())) for w, x in weights.items()}
+    got = {r.product_id: dict(zip(r.tokens, r.weights)) for r in weighted_tokens(frame, Workspace(spark), common).collect()}
+    assert got.keys() == expected.keys()
+    assert all(list(got[i]) == list(expected[i]) and got[i] == pytest.approx(expected[i]) for i in got)
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_ties_and_mutual_best_equal_brute_force(spark, block):
     rng = np.random.default_rng(5)
