@@ -170,6 +170,14 @@ def test_the_grid_hands_over_only_the_best_of_all_blocks(spark):
     assert {r.left_id for r in found if r.left_id == r.right_id} == set(range(60))
 
 
+def test_the_grid_shuffles_each_row_once(spark):
+    left, right = (spark.range(n, numPartitions=3).select(F.col("id").alias("product_id"), F.array(F.lit(1.0), F.col("id") * 1.0).alias("embedding"))
+                   for n in (50, 40))
+    scored = similarity.score_grid(left, right, "all", rows_per_block=7)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert sorted((r.left_id, r.right_id) for r in scored.collect()) == [(a, b) for a in range(50) for b in range(40)]
+
+
 def test_only_repeated_ids_are_grouped_when_a_catalog_is_cleaned(spark, tmp_path):
     rows = [(1, "a", None, "1"), (2, "b", None, "2"), (2, "b", None, "2"), (3, "c", None, "3"), (3, "c", None, "4"), (None, "d", None, "5"), (None, "d", None, "5")]
     for name, extra in (("left_products", ""), ("right_products", ", manufacturer string")):
