@@ -17,7 +17,7 @@ from matchwright.functions.vectors import half_up_ratio
 from matchwright.operators import approximate, clusters, components, evaluation, matching, pricing, quality, similarity, updates
 from matchwright.operators.embedding import HashingEncoder
 from matchwright.operators.weighted_text import weighted_tokens
-from matchwright.plans import jobs
+from matchwright.plans import jobs, tuning
 from matchwright.plans.context import MatchContext
 from matchwright.sources.store import Workspace
 from matchwright.sources.tables import split_conflicts
@@ -179,19 +179,32 @@ def test_the_grid_shuffles_each_row_once(spark):
     assert sorted((r.left_id, r.right_id) for r in scored.collect()) == [(a, b) for a in range(50) for b in range(40)]
 
 
-def test_embeddings_of_a_user_model_are_stored_without_their_texts(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def stored(spark, tmp_path, monkeypatch):
+    """Two catalogs with the same two products under ``tmp_path``; the tables that jobs store, by name."""
     names = {1: "red lamp", 2: "blue chair"}
     spark.createDataFrame([(i, n, None, None) for i, n in names.items()], "id bigint, name string, description string, price string").write.parquet(f"{tmp_path}/left_products.parquet")
     spark.createDataFrame([(i + 10, n, None, None, None) for i, n in names.items()],
                           "id bigint, name string, description string, manufacturer string, price string").write.parquet(f"{tmp_path}/right_products.parquet")
     spark.createDataFrame([(0.9, "m", 1)], "similarity_threshold double, default_model string, default_top_k bigint").write.parquet(f"{tmp_path}/match_settings.parquet")
-    stored, write = {}, Workspace.write
-    monkeypatch.setattr(Workspace, "write", lambda self, df, name: write(self, stored.setdefault(name, df), name))
+    spark.createDataFrame([(1, 11)], "left_id bigint, right_id bigint").write.parquet(f"{tmp_path}/product_mapping.parquet")
+    tables, write = {}, Workspace.write
+    monkeypatch.setattr(Workspace, "write", lambda self, df, name: write(self, tables.setdefault(name, df), name))
+    return tables
+
+
+def test_embeddings_of_a_user_model_are_stored_without_their_texts(spark, tmp_path, stored):
     found = jobs.embed_with_user_model(spark, str(tmp_path)).collect()
     assert sorted((r.left_id, r.right_id) for r in found) == [(1, 11), (2, 12)]
     assert stored["user_embeddings_L"].columns == stored["user_embeddings_R"].columns == ["product_id", "embedding"]
 
 
+def test_text_search_stores_only_the_weights_that_it_reads(spark, tmp_path, stored):
+    found = tuning.tuned_text_matches(spark, str(tmp_path)).collect()
+    assert sorted((r.left_id, r.right_id) for r in found) == [(1, 11), (2, 12)]
+    assert stored["weighted_tokens"].columns == ["side", "product_id", "tokens", "weights"]
+
+
 def test_only_repeated_ids_are_grouped_when_a_catalog_is_cleaned(spark, tmp_path):
     rows = [(1, "a", None, "1"), (2, "b", None, "2"), (2, "b", None, "2"), (3, "c", None, "3"), (3, "c", None, "4"), (None, "d", None, "5"), (None, "d", None, "5")]
     for name, extra in (("left_products", ""), ("right_products", ", manufacturer string")):
