@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchwright.operators import approximate, candidate_lists, pivots, similarity
@@ -77,6 +78,17 @@ def test_approximate_search_finds_most_and_scores_a_falling_share(spark, tmp_pat
     assert approximate.approximate_best(nothing, theirs, 0.5).count() == approximate.approximate_best(ours, nothing, 0.5).count() == 0
 
 
+def test_a_cell_leaves_out_what_cannot_be_among_the_best():
+    ids, spots = np.arange(3), np.eye(3)
+    side = lambda vectors: pa.table({"product_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors.tolist())})
+    best = pa.table({"left_id": [0, 0, 1], "right_id": [7, 8, 7], "similarity": [0.9, 0.5, 0.4]})
+    assert similarity.scores_to_reach(ids, best, 2).tolist() == [0.5, -np.inf, -np.inf]
+    assert similarity.scores_to_reach(ids, best, 1, 0.45).tolist() == [0.9, 0.45, 0.45]
+    cell = similarity._cell_function("top", 2, None, False)
+    found = pa.concat_tables(cell(side(spots), side(spots), best))
+    assert list(zip(found["left_id"].to_pylist(), found["right_id"].to_pylist())) == [(0, 0), (1, 1), (1, 0), (2, 2), (2, 0)]
+
+
 @pytest.mark.parametrize("k", [1, 4])
 def test_refreshed_lists_equal_a_full_search(spark, sides, k):
     left, right, workspace = sides
