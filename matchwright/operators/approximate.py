@@ -1,8 +1,9 @@
 """Approximate candidates at scale: the nearest groups of a pivot index, exact scores inside.
 
-Each left vector is sent to the groups of its nearest pivots, and the exact kernel
-scores it against their members, so every similarity is an exact cosine and only
-the recall is approximate. How many groups that takes depends on the data. It is
+Each left vector is scored against the members of its nearest pivots' groups by the
+exact kernel, so every similarity is an exact cosine and only the recall is
+approximate. Blocks meet as in an exact search, so each vector is shuffled once,
+however many groups it needs, but inside a cell only near groups are scored. How many groups that takes depends on the data. It is
 measured: a bounded sample of left vectors is searched exactly, and the least number
 of groups is taken that holds the wanted share of what was found. Pivots grow with the
 square root of the catalog, so the share of all pairs that is scored falls as it grows.
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchwright.operators.pivots import PivotIndex, angles, build_index, by_slices
-from matchwright.operators.similarity import DEFAULT_ROWS_PER_BLOCK, _matrix, rank_window, score_grid_grouped, top_k_candidates
+from matchwright.operators.pivots import SLACK, PivotIndex, angles, build_index, by_slices
+from matchwright.operators.similarity import (DEFAULT_ROWS_PER_BLOCK, _matrix, best_of_each, grid_cells, rank_window, scores_to_reach,
+                                              select_pairs, top_k_candidates)
 from matchwright.sources.store import Workspace
 
 #: Left vectors that are searched exactly to measure recall, at most.
@@ -50,23 +52,32 @@ def approximate_top_k(left: DataFrame, right: DataFrame, k: int, min_similarity:
     ``recall`` is the share of the exact result, at ``min_similarity`` if given, that is to be found.
     """
     workspace = workspace or Workspace(left.sparkSession)
-    index = build_index(right, workspace, "approximate_index", pivots_per_root=1.0)
+    index = build_index(right, workspace, "approximate_index", pivots_per_root=1.0, together=True)
     groups, pivots = groups_needed(left, index, k, min_similarity, recall, rows_per_block), index.pivots
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and len(pivots):
-                nearest = by_slices(_matrix(pa.Table.from_batches([batch])), pivots,
-                                    lambda vectors: np.argsort(angles(vectors, pivots), axis=1)[:, :groups].astype(np.int32))
-                ends = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.ListArray.from_arrays(ends, nearest.ravel())], ["product_id", "embedding", "nearest"])
+                farthest = by_slices(_matrix(pa.Table.from_batches([batch])), pivots,
+                                     lambda vectors: np.partition(angles(vectors, pivots), groups - 1, axis=1)[:, groups - 1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(farthest)], ["product_id", "embedding", "reach"])
+
+    def cell(ours: pa.Table, theirs: pa.Table, best: pa.Table | None = None) -> Iterator[pa.Table]:
+        theirs = theirs.sort_by([("pivot", "ascending"), ("product_id", "ascending")])
+        left_ids, right_ids, vectors, others = ours["product_id"].to_numpy(), theirs["product_id"].to_numpy(), _matrix(ours), _matrix(theirs)
+        least = scores_to_reach(left_ids, best, k, min_similarity)
+        own, starts = np.unique(theirs["pivot"].to_numpy(), return_index=True)
+        farthest = ours["reach"].to_numpy()[:, None] + SLACK
+        near = by_slices(np.arange(len(vectors)), own, lambda rows: angles(vectors[rows], pivots[own]) <= farthest[rows])
+        for group, (start, stop) in enumerate(zip(starts, [*starts[1:], len(right_ids)])):
+            asked = np.flatnonzero(near[:, group])
+            rows, cols, scores = select_pairs(vectors[asked], others[start:stop], k, least[asked])
+            yield pa.table({"left_id": left_ids[asked[rows]], "right_id": right_ids[start + cols], "similarity": scores})
 
     kind = left.schema["embedding"].dataType.simpleString()
-    sent = workspace.write(left.select("product_id", "embedding").mapInArrow(
-        send, f"product_id bigint, embedding {kind}, nearest array<int>"), "approximate_queries")
-    found = score_grid_grouped(sent.select("product_id", "embedding", F.explode("nearest").alias("pivot")), index.vectors, ["pivot"],
-                               "top", k=k, threshold=min_similarity, rows_per_block=rows_per_block)
+    asked = workspace.write(left.select("product_id", "embedding").mapInArrow(
+        reach, f"product_id bigint, embedding {kind}, reach double"), "approximate_queries")
+    found = grid_cells(asked, index.vectors.select("product_id", "embedding", "pivot"), cell, rows_per_block, keep=best_of_each(k))
     ranked = found.withColumn("rank", F.row_number().over(rank_window()).cast("bigint"))
     return ranked.where(F.col("rank") <= F.lit(k))
 

@@ -78,6 +78,15 @@ def test_approximate_search_finds_most_and_scores_a_falling_share(spark, tmp_pat
     assert approximate.approximate_best(nothing, theirs, 0.5).count() == approximate.approximate_best(ours, nothing, 0.5).count() == 0
 
 
+def test_approximate_search_sends_each_vector_once(sides, capsys):
+    left, right, workspace = sides
+    found = approximate.approximate_top_k(left, right, 2, workspace=workspace)
+    assert found.count() == 2 * left.count() and workspace.read("approximate_queries").count() == left.count()
+    capsys.readouterr()
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out  # a row for each group that a vector needs
+
+
 def test_a_cell_leaves_out_what_cannot_be_among_the_best():
     ids, spots = np.arange(3), np.eye(3)
     side = lambda vectors: pa.table({"product_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors.tolist())})
