@@ -151,6 +151,16 @@ def test_each_text_is_embedded_once_by_an_encoder(spark, tmp_path):
     assert other.asked == [["c"]]
 
 
+def test_sums_of_texts_are_stored_as_bytes_and_older_tables_still_count(spark, tmp_path):
+    workspace, encoder = Workspace(spark, str(tmp_path)), CountingEncoder()
+    store, texts = EmbeddingStore(workspace, encoder), spark.createDataFrame([(1, "a b"), (2, "c")], "product_id bigint, clean_text string")
+    store.embed(texts.where("product_id = 1"))
+    part = workspace.read(store.parts()[0])
+    assert [len(r["_key"]) for r in part.collect()] == [32]
+    workspace.write(part.selectExpr("lower(hex(_key)) AS _key", "embedding"), store.parts()[0])
+    assert {r.clean_text: r.embedded_now for r in store.embed(texts).collect()} == {"a b": False, "c": True}
+
+
 def test_a_stopped_write_leaves_the_stored_table_whole(spark, tmp_path, monkeypatch):
     store = str(tmp_path)
     Workspace(spark, store).write(spark.range(3), "t")
